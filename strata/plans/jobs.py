@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import gold, silver
+from strata.operators import gold, quality, silver
 from strata.operators.calendar import date_dimension, date_hierarchy
 from strata.operators.grouping import measures_by
 from strata.operators.prior_year import prior_year_comparison
@@ -222,3 +222,85 @@ def slicer_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts:
         out = out.unionByName(p)
     return out
+
+
+# Checks.
+def topline_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.topline_kpis(wide_sales(spark, data_dir))
+
+
+def kpi_sanity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.kpi_sanity(quality.topline_kpis(wide_sales(spark, data_dir)))
+
+
+def bronze_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.bronze_row_counts(read_raw_tables(spark, data_dir))
+
+
+def layer_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, data_dir)
+    dim_customer = silver.or_empty(silver.build_dim_customer, raw)
+    sales = gold.sales_analytics(raw, DEFAULT_AS_OF)
+    parts = [
+        ("bronze_customers", raw.crm_cust_info),
+        ("silver_customers", dim_customer),
+        ("gold_sales", sales),
+    ]
+    out = None
+    for name, df in parts:
+        row = df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("check_name"), "row_count")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def dq_duplicate_customer_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_duplicate_customer_ids(read_raw_tables(spark, data_dir).crm_cust_info)
+
+
+def dq_null_customer_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_null_customer_ids(read_raw_tables(spark, data_dir).crm_cust_info)
+
+
+def dq_product_date_ranges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_product_date_ranges(read_raw_tables(spark, data_dir).crm_prd_info)
+
+
+def dq_order_date_sequence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_order_date_sequence(read_raw_tables(spark, data_dir).crm_sales_details)
+
+
+def dq_sales_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_sales_values(read_raw_tables(spark, data_dir).crm_sales_details)
+
+
+def _silver(raw):
+    dim_customer = silver.or_empty(silver.build_dim_customer, raw)
+    dim_product = silver.or_empty(silver.build_dim_product, raw)
+    fact = silver.silver_fact_orders(raw.crm_sales_details, dim_customer, dim_product)
+    return dim_customer, dim_product, fact
+
+
+def dq_orphan_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, data_dir)
+    _, dim_product, fact = _silver(raw)
+    return quality.dq_orphan_keys(fact, dim_product)
+
+
+def dq_width_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_width_violations(read_raw_tables(spark, data_dir))
+
+
+def _reconciliation(raw):
+    dim_customer, dim_product, fact = _silver(raw)
+    sales = gold.gold_sales_analytics(fact, gold.gold_dim_customer_info(dim_customer, DEFAULT_AS_OF), gold.gold_dim_product_info(dim_product))
+    return quality.dq_layer_reconciliation(raw, dim_customer, dim_product, fact, sales)
+
+
+def dq_layer_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reconciliation(read_raw_tables(spark, data_dir))
+
+
+def data_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, data_dir)
+    _, dim_product, fact = _silver(raw)
+    return quality.data_quality_report(raw, fact, dim_product, silver.primary_key_check(raw), _reconciliation(raw))
