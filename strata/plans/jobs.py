@@ -8,6 +8,7 @@ and the reporting date `DEFAULT_AS_OF`.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,10 @@ from strata.operators.grouping import measures_by
 from strata.operators.prior_year import prior_year_comparison
 from strata.functions import measures as M
 from strata.functions import rules
-from strata.plans import reports
+from strata.plans import pipeline, reports
 from strata.plans.context import DEFAULT_AS_OF, SAVED_CONTEXT, ReportContext
+from strata.plans.warehouse import warehouse_for
+from strata.sources import bronze_load
 from strata.sources.raw import read_raw_tables
 
 LOAD_STAMP = dt.datetime(2025, 7, 1, 0, 0, 0)
@@ -304,3 +307,61 @@ def data_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_tables(spark, data_dir)
     _, dim_product, fact = _silver(raw)
     return quality.data_quality_report(raw, fact, dim_product, silver.primary_key_check(raw), _reconciliation(raw))
+
+
+# CSV exports into Bronze.
+def _export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(data_dir, "export_lines.parquet")).select("file_name", "line_no", "line")
+
+
+def bronze_csv_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bronze_load.bronze_csv_load(spark, _export_lines(spark, data_dir), warehouse_for(spark, data_dir))
+
+
+def csv_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bronze_load.quarantine_rejects(spark, _export_lines(spark, data_dir), warehouse_for(spark, data_dir))
+
+
+def _ingest(layout_name: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return bronze_load.append_layout(spark, _export_lines(spark, data_dir), layout_name, warehouse_for(spark, data_dir))
+
+    job.__name__ = f"csv_ingest_{layout_name}_job"
+    job.__doc__ = f"Typed rows of the {layout_name} exports, appended once per file to its raw table."
+    return job
+
+
+csv_ingest_customers_job = _ingest("crm_cust_info")
+csv_ingest_products_job = _ingest("crm_prd_info")
+csv_ingest_sales_job = _ingest("crm_sales_details")
+csv_ingest_birthdates_job = _ingest("erp_cust_info")
+csv_ingest_locations_job = _ingest("erp_locations")
+
+
+# Warehouse refresh steps.
+def silver_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, data_dir)
+    return pipeline.silver_publish(spark, raw, warehouse_for(spark, data_dir), LOAD_STAMP)
+
+
+def publish_gold_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = warehouse_for(spark, data_dir)
+    if wh.published_run(spark, "silver") is None:
+        pipeline.silver_publish(spark, read_raw_tables(spark, data_dir), wh, LOAD_STAMP)
+    return pipeline.publish_gold_views(spark, wh, DEFAULT_AS_OF)
+
+
+def sales_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.sales_snapshot(spark, wide_sales(spark, data_dir), warehouse_for(spark, data_dir))
+
+
+def medallion_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts, _ = pipeline.medallion_refresh(spark, read_raw_tables(spark, data_dir), warehouse_for(spark, data_dir), DEFAULT_AS_OF, LOAD_STAMP)
+    return counts
+
+
+def etl_run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run-log rows of one fresh refresh, read back from the run-log table."""
+    wh = warehouse_for(spark, data_dir)
+    _, log = pipeline.medallion_refresh(spark, read_raw_tables(spark, data_dir), wh, DEFAULT_AS_OF, LOAD_STAMP)
+    return pipeline.read_run_log(spark, wh).where(F.col("run_id") == log.run_id)
