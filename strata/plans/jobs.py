@@ -13,13 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import gold, quality, silver
+from strata.operators import approx, gold, quality, silver
 from strata.operators.calendar import date_dimension, date_hierarchy
 from strata.operators.grouping import measures_by
 from strata.operators.prior_year import prior_year_comparison
 from strata.functions import measures as M
 from strata.functions import rules
-from strata.plans import pipeline, reports
+from strata.plans import pages, pipeline, reports
 from strata.plans.context import DEFAULT_AS_OF, SAVED_CONTEXT, ReportContext
 from strata.plans.warehouse import warehouse_for
 from strata.sources import bronze_load
@@ -365,3 +365,41 @@ def etl_run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse_for(spark, data_dir)
     _, log = pipeline.medallion_refresh(spark, read_raw_tables(spark, data_dir), wh, DEFAULT_AS_OF, LOAD_STAMP)
     return pipeline.read_run_log(spark, wh).where(F.col("run_id") == log.run_id)
+
+
+# Approximate counts.
+def approx_orders_by_province_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_orders_by_province(wide_sales(spark, data_dir))
+
+
+def approx_unique_customers_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_unique_customers_by_month(wide_sales(spark, data_dir))
+
+
+# Report pages over the stored snapshot.
+def _snapshot(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
+    wh = warehouse_for(spark, data_dir)
+    if refresh or wh.published_run(spark, "gold") is None:
+        return pipeline.sales_snapshot(spark, wide_sales(spark, data_dir), wh)
+    return pipeline.read_sales_snapshot(spark, wh)
+
+
+def executive_overview_page_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.page(_snapshot(spark, data_dir), SAVED_CONTEXT, pages.EXECUTIVE_OVERVIEW)
+
+
+def customer_analysis_page_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.page(_snapshot(spark, data_dir), SAVED_CONTEXT, pages.CUSTOMER_ANALYSIS)
+
+
+def product_analysis_page_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.page(_snapshot(spark, data_dir), SAVED_CONTEXT, pages.PRODUCT_ANALYSIS)
+
+
+def report_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the snapshot, then all fifteen visuals and the slicer lists under the saved filters."""
+    snap = _snapshot(spark, data_dir, refresh=True)
+    visuals = pages.page(snap, SAVED_CONTEXT, pages.ALL_VISUALS)
+    years = date_dimension(snap).select("year").distinct()
+    slicers = pages.as_rows("slicers", pages.slicer_lists(snap, years, SAVED_CONTEXT))
+    return visuals.unionByName(slicers)

@@ -19,6 +19,9 @@ from strata.plans.context import ReportContext
 
 
 def _filtered(sales: DataFrame, ctx: ReportContext) -> DataFrame:
+    if ctx.year is not None and "order_year" in sales.columns:
+        # On the year-partitioned snapshot this prunes every other year's files.
+        sales = sales.where(F.col("order_year") == ctx.year)
     return sales.where(ctx.predicate())
 
 
