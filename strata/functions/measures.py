@@ -72,7 +72,15 @@ _DERIVED: dict[str, tuple[tuple[str, ...], object]] = {
     "avg_order_value": (("total_sales", "total_orders"), lambda: divide(F.col("total_sales"), F.col("total_orders"))),
 }
 
-BASE_MEASURES: tuple[str, ...] = tuple(_base_aggregates())
+BASE_MEASURES: tuple[str, ...] = (
+    "total_sales",
+    "gross_profit",
+    "total_qty",
+    "total_orders",
+    "unique_customers",
+    "line_count",
+    "category_count",
+)
 DERIVED_MEASURES: tuple[str, ...] = tuple(_DERIVED)
 ALL_MEASURES: tuple[str, ...] = (
     "total_sales",

@@ -12,9 +12,10 @@ still feeds the next year's comparison; fact predicates (slicers) apply to
 the sales on both sides.
 
 Plan: sales are pre-aggregated to (day, keys) first, so everything after the
-first aggregate is small. The calendar and its prior-day bridge are bounded
-by the date span and broadcast; the join with daily totals is then
-shuffle-free.
+first aggregate is small. Calendar days (tagged current) and moved-back days
+(tagged prior) form one table bounded by the date span, which is broadcast;
+a single join with the daily totals and one aggregate then give both sums,
+with no outer join between the two sides.
 """
 
 from __future__ import annotations
@@ -81,32 +82,24 @@ def prior_year_comparison(
     cal = date_dimension(sales).withColumnRenamed("date", "order_date").where(calendar_predicate)
     cal = cal.select(F.col("order_date").alias("date"), period(F.col("order_date")).alias("period"))
     bridge = prior_day_bridge(cal)
-    daily = daily_sales(sales, keys, fact_predicate)
-
-    current = (
-        daily.join(F.broadcast(cal), "date")
-        .groupBy("period", *keys)
-        .agg(F.sum("sales").cast(M.MONEY_SUM).alias("total_sales"))
+    # One day can be a current day of one period and a prior day of another,
+    # so each (period, day) pair is tagged with the side it feeds.
+    days = cal.select("period", "date", F.lit(True).alias("is_current")).unionByName(
+        bridge.select("period", F.col("prior_date").alias("date"), F.lit(False).alias("is_current"))
     )
-    prior = (
-        daily.join(F.broadcast(bridge.withColumnRenamed("prior_date", "date")), "date")
+    daily = daily_sales(sales, keys, fact_predicate)
+    out = (
+        daily.join(F.broadcast(days), "date")
         .groupBy("period", *keys)
-        .agg(F.sum("sales").cast(M.MONEY_SUM).alias("prior_year_sales"))
-    )
-    names = ["period", *keys]
-    prior = prior.select(*[F.col(k).alias(f"_p{i}") for i, k in enumerate(names)], "prior_year_sales")
-    cond = [F.col(k).eqNullSafe(F.col(f"_p{i}")) for i, k in enumerate(names)]
-    has_current = F.col("period").isNotNull()
-    joined = current.join(prior, cond, "full_outer").select(
-        *[F.when(has_current, F.col(k)).otherwise(F.col(f"_p{i}")).alias(k) for i, k in enumerate(names)],
-        "total_sales",
-        "prior_year_sales",
+        .agg(
+            F.sum(F.when(F.col("is_current"), F.col("sales"))).cast(M.MONEY_SUM).alias("total_sales"),
+            F.sum(F.when(~F.col("is_current"), F.col("sales"))).cast(M.MONEY_SUM).alias("prior_year_sales"),
+        )
     )
-    out = joined.where(F.col("total_sales").isNotNull() | F.col("prior_year_sales").isNotNull()).select(
+    return out.where(F.col("total_sales").isNotNull() | F.col("prior_year_sales").isNotNull()).select(
         F.col("period").alias(period_name),
         *keys,
         "total_sales",
         "prior_year_sales",
         yoy_growth(F.col("total_sales"), F.col("prior_year_sales")).alias("yoy_growth"),
     )
-    return out

@@ -108,11 +108,14 @@ def sliced_kpi_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _one_row_pair(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Side by side columns of two one-row frames, joined on a constant key."""
-    k = "_one"
-    return a.withColumn(k, F.lit(1)).join(b.withColumn(k, F.lit(1)), k).select(
-        "total_sales", "profit_margin", "prior_year_sales", "yoy_growth"
-    )
+    """Side by side columns of two one-row frames, merged by a global aggregate (no join)."""
+    cols = ["total_sales", "profit_margin", "prior_year_sales", "yoy_growth"]
+
+    def padded(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in cols])
+
+    both = padded(a).unionByName(padded(b), allowMissingColumns=False)
+    return both.agg(*[F.max(c).alias(c) for c in cols])
 
 
 # Measures and calendars without report filters.

@@ -39,6 +39,8 @@ def card_profit_margin(sales: DataFrame, ctx: ReportContext) -> DataFrame:
 
 def card_yoy_growth(sales: DataFrame, ctx: ReportContext) -> DataFrame:
     """Sales of the selection against the same days a year earlier; always one row."""
+    from strata.operators.prior_year import yoy_growth
+
     cmp = prior_year_comparison(
         sales,
         period=lambda d: F.lit("selection"),
@@ -46,12 +48,9 @@ def card_yoy_growth(sales: DataFrame, ctx: ReportContext) -> DataFrame:
         calendar_predicate=ctx.calendar_predicate(),
         fact_predicate=ctx.fact_predicate(),
     )
-    one = sales.sparkSession.range(1).select(F.lit("selection").alias("period"))
-    return one.join(cmp, "period", "left").select(
-        "total_sales",
-        "prior_year_sales",
-        F.coalesce(F.col("yoy_growth"), F.lit(0.0)).alias("yoy_growth"),
-    )
+    # At most one row; a global aggregate turns "none" into one row of NULLs.
+    one = cmp.agg(F.max("total_sales").alias("total_sales"), F.max("prior_year_sales").alias("prior_year_sales"))
+    return one.select("total_sales", "prior_year_sales", yoy_growth(F.col("total_sales"), F.col("prior_year_sales")).alias("yoy_growth"))
 
 
 def sales_by_province(sales: DataFrame, ctx: ReportContext) -> DataFrame:

@@ -1,8 +1,10 @@
 """Loading CSV export files into the raw tables as they arrive, each file once.
 
 The source is a landing folder of Parquet files holding export lines
-(file_name, line_no, line); every export file arrives complete inside one
-landing file. Each micro-batch:
+(file_name, line_no, line). Every export file must arrive complete inside one
+landing file (a landing file may hold several exports): an export split
+across landing files could be checked before all its lines are there. Each
+micro-batch:
 
 1. drops files already loaded by an earlier batch (the loaded-file registry)
    and duplicate copies within the batch;

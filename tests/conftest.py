@@ -27,6 +27,9 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", str(checkpoints))
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(checkpoints))
+    session.conf.set("strata.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
     yield session
     session.stop()
 
