@@ -196,3 +196,27 @@ def data_quality_report(
             counted("unreconciled_layers", reconciliation.where(~F.col("matched"))),
         ]
     )
+
+
+def append_history(spark, report: DataFrame, history_path: str) -> str:
+    """Append one run of check counts, stamped with a run id and time; returns the run id."""
+    import datetime as dt
+    import uuid
+
+    run_id = str(uuid.uuid4())
+    stamp = dt.datetime.now().replace(microsecond=0).isoformat(sep=" ")
+    report.select(
+        F.lit(run_id).alias("run_id"),
+        F.lit(stamp).cast("timestamp_ntz").alias("run_at"),
+        "check_name",
+        "violations",
+    ).coalesce(1).write.mode("append").parquet(history_path)
+    return run_id
+
+
+def read_history(spark, history_path: str, run_id: str | None = None) -> DataFrame:
+    """Check counts of one run (or of every run when `run_id` is None)."""
+    h = spark.read.parquet(history_path)
+    if run_id is None:
+        return h
+    return h.where(F.col("run_id") == run_id).select("check_name", "violations")

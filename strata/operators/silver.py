@@ -232,13 +232,17 @@ def build_dim_product(raw: RawTables, loaded_at: dt.datetime | None = None) -> D
     return silver_dim_product(raw, loaded_at)
 
 
-def or_empty(build, *args) -> DataFrame:
-    """Run a checked build; a failed key check yields the same columns with no rows."""
-    try:
-        return build(*args)
-    except BuildFailed:
-        unchecked = {build_dim_customer: silver_dim_customer, build_dim_product: silver_dim_product}[build]
-        return unchecked(*args).limit(0)
+def or_empty(build, raw: RawTables, *args) -> DataFrame:
+    """A checked build that yields no rows (same columns) when its key check fails.
+
+    The check is a lazy NOT EXISTS subquery over the violations, so it runs
+    inside the query that reads the dimension instead of as a separate job.
+    """
+    unchecked, violations = {
+        build_dim_customer: (silver_dim_customer, customer_key_violations),
+        build_dim_product: (silver_dim_product, product_key_violations),
+    }[build]
+    return unchecked(raw, *args).where(~violations(raw).exists())
 
 
 def _stamp(df: DataFrame, loaded_at: dt.datetime | None) -> DataFrame:

@@ -24,6 +24,7 @@ from strata.plans.context import DEFAULT_AS_OF, SAVED_CONTEXT, ReportContext
 from strata.plans.warehouse import warehouse_for
 from strata.sources import bronze_load
 from strata.sources.raw import read_raw_tables
+from strata.sources.schemas import RAW_TABLE_NAMES
 
 LOAD_STAMP = dt.datetime(2025, 7, 1, 0, 0, 0)
 
@@ -307,9 +308,12 @@ def dq_layer_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def data_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All checks in one run; the counts are appended to the data-quality history with the run time."""
     raw = read_raw_tables(spark, data_dir)
     _, dim_product, fact = _silver(raw)
-    return quality.data_quality_report(raw, fact, dim_product, silver.primary_key_check(raw), _reconciliation(raw))
+    report = quality.data_quality_report(raw, fact, dim_product, silver.primary_key_check(raw), _reconciliation(raw))
+    run_id = quality.append_history(spark, report, warehouse_for(spark, data_dir).path("ops", "dq_history"))
+    return quality.read_history(spark, warehouse_for(spark, data_dir).path("ops", "dq_history"), run_id)
 
 
 # CSV exports into Bronze.
@@ -358,15 +362,21 @@ def sales_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.sales_snapshot(spark, wide_sales(spark, data_dir), warehouse_for(spark, data_dir))
 
 
+def _raw_locations(data_dir: str) -> dict[str, str]:
+    return {name: os.path.join(data_dir, f"{name}.parquet") for name in RAW_TABLE_NAMES}
+
+
 def medallion_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts, _ = pipeline.medallion_refresh(spark, read_raw_tables(spark, data_dir), warehouse_for(spark, data_dir), DEFAULT_AS_OF, LOAD_STAMP)
+    counts, _ = pipeline.medallion_refresh(
+        spark, read_raw_tables(spark, data_dir), warehouse_for(spark, data_dir), DEFAULT_AS_OF, LOAD_STAMP, _raw_locations(data_dir)
+    )
     return counts
 
 
 def etl_run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run-log rows of one fresh refresh, read back from the run-log table."""
     wh = warehouse_for(spark, data_dir)
-    _, log = pipeline.medallion_refresh(spark, read_raw_tables(spark, data_dir), wh, DEFAULT_AS_OF, LOAD_STAMP)
+    _, log = pipeline.medallion_refresh(spark, read_raw_tables(spark, data_dir), wh, DEFAULT_AS_OF, LOAD_STAMP, _raw_locations(data_dir))
     return pipeline.read_run_log(spark, wh).where(F.col("run_id") == log.run_id)
 
 

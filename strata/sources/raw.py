@@ -35,9 +35,14 @@ class RawTables:
 
 
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table `<data_dir>/<name>.parquet` under its declared layout."""
+    """Read one raw table `<data_dir>/<name>.parquet` under its declared layout.
+
+    The declared schema is given to the reader, so no file footers are read
+    to infer it and only the declared columns can be requested.
+    """
     path = os.path.join(data_dir, f"{name}.parquet")
-    return conform(spark.read.parquet(path), RAW_LAYOUTS[name])
+    layout = RAW_LAYOUTS[name]
+    return spark.read.schema(layout.schema).parquet(path)
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
