@@ -53,3 +53,33 @@ def share_of(value: str, partition_by: Sequence[str] = ()) -> Column:
     """The row's value over the sum of the partition's values, by the safe ratio."""
     w = Window.partitionBy(*partition_by)
     return M.divide(F.col(value), F.sum(F.col(value)).over(w))
+
+
+def global_rank_desc(df: DataFrame, value: str, out: str, buckets: int = 64) -> DataFrame:
+    """Add `out` = 1 + the number of rows with a strictly larger `value` (NULL ranks last), distributed.
+
+    Same result as `rank()` over a window without partitions, but no task
+    holds all rows: rows are first counted per distinct value (a partial
+    aggregate, so a value shared by many rows collapses on the map side),
+    distinct values are cut into buckets at approximate quantiles, ranked
+    inside their bucket, and shifted by the number of rows in buckets of
+    larger values. Only the bucket bounds (at most `buckets` values) reach the
+    driver.
+    """
+    v = F.col(value)
+    counts = df.groupBy(v.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = sorted(set(counts.where(F.col("_v").isNotNull()).approxQuantile("_v", probs, 0.001))) if buckets > 1 else []
+    bucket = F.lit(0)
+    for b in bounds:
+        bucket = bucket + (F.lit(b) > F.col("_v")).cast("int")
+    bucket = F.when(F.col("_v").isNull(), F.lit(len(bounds) + 1)).otherwise(bucket)
+    # Flipped so that a larger value never gets a smaller bucket number; NULL gets 0 and ranks last.
+    bucket = F.lit(len(bounds) + 1) - bucket
+    bucketed = counts.withColumn("_b", bucket)
+    totals = bucketed.groupBy("_b").agg(F.sum("_n").alias("_bn"))
+    offsets = totals.select("_b", (F.coalesce(F.sum("_bn").over(Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_off"))
+    within = Window.partitionBy("_b").orderBy(F.col("_v").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = bucketed.select("_v", "_b", (F.coalesce(F.sum("_n").over(within), F.lit(0)) + 1).alias("_in"))
+    ranks = ranked.join(F.broadcast(offsets), "_b").select("_v", (F.col("_in") + F.col("_off")).cast("int").alias(out))
+    return df.join(ranks, v.eqNullSafe(ranks["_v"]), "left").drop("_v")

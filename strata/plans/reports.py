@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import measures as M
 from strata.functions import rules
-from strata.operators.grouping import measures_by, rank_desc, share_of
+from strata.operators.grouping import global_rank_desc, measures_by, rank_desc, share_of
 from strata.operators.prior_year import prior_year_comparison
 from strata.plans.context import ReportContext
 
@@ -115,7 +115,8 @@ def product_performance_matrix(sales: DataFrame, ctx: ReportContext) -> DataFram
 def product_catalogue(sales: DataFrame, ctx: ReportContext) -> DataFrame:
     """Sales and orders by (category, product name) with a recomputed total row."""
     g = measures_by(_filtered(sales, ctx), ["category", "product_name"], ["total_sales", "total_orders"], totals=True, drop_all_null=False)
-    detail = g.where(~F.col("is_total")).withColumn("sales_rank", rank_desc("total_sales"))
+    # One row per product: the rank is computed without a single-partition window.
+    detail = global_rank_desc(g.where(~F.col("is_total")), "total_sales", "sales_rank")
     total = g.where(F.col("is_total")).withColumn("sales_rank", F.lit(None).cast("int"))
     return detail.unionByName(total)
 

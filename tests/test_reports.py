@@ -108,3 +108,19 @@ def test_slicers_and_selection(spark):
     assert sliced["total_sales"] == Decimal("14.00")
     picked = reports.order_channel_breakdown(df, SAVED.with_selection(month="Dec", customer_segment="Loyal")).collect()
     assert sorted((r["order_channel"], r["total_orders"], r["orders_rank"]) for r in picked) == [("Online", 1, 1), ("Phone", 1, 1)]
+
+
+def test_distributed_rank_equals_window_rank(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from strata.operators.grouping import global_rank_desc
+
+    rnd = random.Random(7)
+    rows = [(i, None if rnd.random() < 0.1 else rnd.choice([3, 3, 3, rnd.randint(0, 500)])) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id int, v long")
+    got = {r["id"]: r["r"] for r in global_rank_desc(df, "v", "r", buckets=8).collect()}
+    want = {r["id"]: r["r"] for r in df.withColumn("r", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last()))).collect()}
+    assert got == want
