@@ -83,3 +83,29 @@ def global_rank_desc(df: DataFrame, value: str, out: str, buckets: int = 64) ->
     ranked = bucketed.select("_v", "_b", (F.coalesce(F.sum("_n").over(within), F.lit(0)) + 1).alias("_in"))
     ranks = ranked.join(F.broadcast(offsets), "_b").select("_v", (F.col("_in") + F.col("_off")).cast("int").alias(out))
     return df.join(ranks, v.eqNullSafe(ranks["_v"]), "left").drop("_v")
+
+
+SINGLE_TASK_RANK_ROWS = 1_000_000
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Cut the lineage of `df` into the session's checkpoint folder, when one is set.
+
+    Used for small intermediate results read more than once, so that reading
+    them again does not recompute the plan that produced them.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
+def rank_desc_checked(df: DataFrame, value: str, out: str, max_single_task: int = SINGLE_TASK_RANK_ROWS) -> DataFrame:
+    """Global rank by `value` descending, in one task only when the row count is proven small.
+
+    Pass a materialized input (see `materialized`): the frame is counted
+    first. Up to `max_single_task` rows are ranked by an ordinary window;
+    beyond that `global_rank_desc` spreads the work.
+    """
+    if df.count() <= max_single_task:
+        return df.withColumn(out, rank_desc(value))
+    return global_rank_desc(df, value, out)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import measures as M
 from strata.functions import rules
-from strata.operators.grouping import global_rank_desc, measures_by, rank_desc, share_of
+from strata.operators.grouping import materialized, measures_by, rank_desc, rank_desc_checked, share_of
 from strata.operators.prior_year import prior_year_comparison
 from strata.plans.context import ReportContext
 
@@ -115,8 +115,10 @@ def product_performance_matrix(sales: DataFrame, ctx: ReportContext) -> DataFram
 def product_catalogue(sales: DataFrame, ctx: ReportContext) -> DataFrame:
     """Sales and orders by (category, product name) with a recomputed total row."""
     g = measures_by(_filtered(sales, ctx), ["category", "product_name"], ["total_sales", "total_orders"], totals=True, drop_all_null=False)
-    # One row per product: the rank is computed without a single-partition window.
-    detail = global_rank_desc(g.where(~F.col("is_total")), "total_sales", "sales_rank")
+    g = materialized(g)
+    # One row per product, so the number of rows grows with the catalogue: the rank
+    # uses one task only below a checked row count.
+    detail = rank_desc_checked(g.where(~F.col("is_total")), "total_sales", "sales_rank")
     total = g.where(F.col("is_total")).withColumn("sales_rank", F.lit(None).cast("int"))
     return detail.unionByName(total)
 
@@ -139,7 +141,7 @@ def top_customers(sales: DataFrame, ctx: ReportContext, n: int = 10) -> DataFram
     and the names at or above it are exactly those ranked at most n.
     """
     g = _filtered(sales, ctx).groupBy("customer_name").agg(*M.base_aggregate_columns(["total_sales", "gross_profit"]))
-    g = g.where(F.col("gross_profit").isNotNull())
+    g = materialized(g.where(F.col("gross_profit").isNotNull()))
     best = g.select("gross_profit").orderBy(F.col("gross_profit").desc()).limit(n).collect()
     if not best:
         return g.select("customer_name", "total_sales", "gross_profit", F.lit(None).cast("int").alias("sales_rank")).limit(0)
