@@ -72,14 +72,20 @@ def prior_year_comparison(
     calendar_predicate: Column,
     fact_predicate: Column,
     period_name: str = "period",
+    calendar_dates: DataFrame | None = None,
 ) -> DataFrame:
     """Current and prior-year sales and growth per (period, keys).
 
     `period` maps a date column to its period label; `calendar_predicate`
     selects calendar days (on column `order_date`), `fact_predicate` selects
     sales rows. Rows where both sales figures are NULL are dropped.
+
+    `calendar_dates` (a frame with a date column `order_date`) sets the
+    calendar's first and last day; by default it is `sales` itself. The raw
+    order lines give the same days as the wide table built from them, and
+    reading one column of them is much cheaper than building the joins.
     """
-    cal = date_dimension(sales).withColumnRenamed("date", "order_date").where(calendar_predicate)
+    cal = date_dimension(sales if calendar_dates is None else calendar_dates).withColumnRenamed("date", "order_date").where(calendar_predicate)
     cal = cal.select(F.col("order_date").alias("date"), period(F.col("order_date")).alias("period"))
     bridge = prior_day_bridge(cal)
     # One day can be a current day of one period and a prior day of another,

@@ -81,7 +81,18 @@ def _report(fn, ctx: ReportContext = SAVED_CONTEXT):
 
 card_total_sales_job = _report(reports.card_total_sales)
 card_profit_margin_job = _report(reports.card_profit_margin)
-card_yoy_growth_job = _report(reports.card_yoy_growth)
+
+
+def order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order dates of the raw lines: the days the report calendar spans."""
+    return read_raw_tables(spark, data_dir).crm_sales_details.select(F.to_date("order_date").alias("order_date"))
+
+
+def card_yoy_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Executive card: sales of the selected year against the same days a year earlier."""
+    return reports.card_yoy_growth(wide_sales(spark, data_dir), SAVED_CONTEXT, order_dates(spark, data_dir))
+
+
 sales_by_province_job = _report(reports.sales_by_province)
 monthly_sales_and_margin_job = _report(reports.monthly_sales_and_margin)
 order_channel_breakdown_job = _report(reports.order_channel_breakdown)
@@ -104,7 +115,7 @@ def sliced_kpi_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = wide_sales(spark, data_dir)
     ctx = SAVED_CONTEXT.with_slicers(province=("ON", "QC"))
     sm = measures_by(sales.where(ctx.predicate()), [], ["total_sales", "profit_margin"], drop_all_null=False)
-    yoy = reports.card_yoy_growth(sales, ctx).select("prior_year_sales", "yoy_growth")
+    yoy = reports.card_yoy_growth(sales, ctx, order_dates(spark, data_dir)).select("prior_year_sales", "yoy_growth")
     return _one_row_pair(sm, yoy)
 
 
@@ -184,7 +195,13 @@ def _prior_year(spark, data_dir, period, period_name, keys, out_cols):
     sales = wide_sales(spark, data_dir)
     all_rows = ReportContext()
     return prior_year_comparison(
-        sales, period, keys, all_rows.calendar_predicate(), all_rows.fact_predicate(), period_name=period_name
+        sales,
+        period,
+        keys,
+        all_rows.calendar_predicate(),
+        all_rows.fact_predicate(),
+        period_name=period_name,
+        calendar_dates=order_dates(spark, data_dir),
     ).select(*out_cols)
 
 

@@ -37,7 +37,7 @@ def card_profit_margin(sales: DataFrame, ctx: ReportContext) -> DataFrame:
     return measures_by(_filtered(sales, ctx), [], ["profit_margin"], drop_all_null=False)
 
 
-def card_yoy_growth(sales: DataFrame, ctx: ReportContext) -> DataFrame:
+def card_yoy_growth(sales: DataFrame, ctx: ReportContext, calendar_dates: DataFrame | None = None) -> DataFrame:
     """Sales of the selection against the same days a year earlier; always one row."""
     from strata.operators.prior_year import yoy_growth
 
@@ -47,6 +47,7 @@ def card_yoy_growth(sales: DataFrame, ctx: ReportContext) -> DataFrame:
         keys=[],
         calendar_predicate=ctx.calendar_predicate(),
         fact_predicate=ctx.fact_predicate(),
+        calendar_dates=calendar_dates,
     )
     # At most one row; a global aggregate turns "none" into one row of NULLs.
     one = cmp.agg(F.max("total_sales").alias("total_sales"), F.max("prior_year_sales").alias("prior_year_sales"))
