@@ -39,3 +39,45 @@ def test_estimates_within_five_percent(spark, sample):
     )
     rows = est_c.join(exact_c, "year_month", "full_outer").collect()
     assert all(abs(r["approx_customers"] - r["n"]) <= 0.05 * r["n"] for r in rows)
+
+
+def test_hot_customer_key_is_split_by_adaptive_execution(spark):
+    """A third of the lines on one customer: with broadcast off, AQE splits that join partition."""
+    from decimal import Decimal
+
+    from builders import TS, raw
+    from strata.operators import silver
+
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        customers = [dict(cust_id=i, cust_key=f"C{i}", cust_create_date=TS("2020-01-01 00:00:00")) for i in range(200)]
+        r = raw(spark, customers=customers, products=[dict(prd_id=1, prd_key="P1", prd_cost=Decimal("1.00"))])
+        sales = spark.range(20000).select(
+            F.col("id").alias("ord_id"),
+            F.lit("SO").alias("ord_number"),
+            F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 200).alias("cust_id"),
+            F.lit("P1").alias("prd_key"),
+            F.lit(1).alias("qty"),
+            F.lit(Decimal("2.00")).alias("unit_price"),
+            F.lit(None).cast("timestamp_ntz").alias("order_date"),
+            F.lit("Online").alias("channel"),
+        )
+        fact = silver.silver_fact_orders(sales, silver.silver_dim_customer(r), silver.silver_dim_product(r))
+        rows = fact.collect()
+        assert len(rows) == 20000
+        assert "SortMergeJoin(skew=true) LeftOuter" in plan_text(fact)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
