@@ -22,10 +22,6 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-
-
 def bronze_row_counts(raw: RawTables) -> DataFrame:
     """One (table_name, row_count) row per raw table, empty tables included."""
     return _union([t.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, t in raw.items()])
@@ -147,9 +143,12 @@ def dq_layer_reconciliation(raw: RawTables, dim_customer: DataFrame, dim_product
     """Like-for-like counts between layers; `matched` is false where rows were dropped or multiplied."""
 
     def pair(name: str, source: DataFrame, target: DataFrame) -> DataFrame:
-        s = source.agg(F.count(F.lit(1)).cast("bigint").alias("source_rows")).withColumn("_j", F.lit(1))
-        t = target.agg(F.count(F.lit(1)).cast("bigint").alias("target_rows")).withColumn("_j", F.lit(1))
-        return s.join(t, "_j").select(
+        # Two one-row counts side by side: a union and a global aggregate, no join.
+        none = F.lit(None).cast("bigint")
+        s = source.agg(F.count(F.lit(1)).cast("bigint").alias("source_rows"), none.alias("target_rows"))
+        t = target.agg(none.alias("source_rows"), F.count(F.lit(1)).cast("bigint").alias("target_rows"))
+        both = s.unionByName(t).agg(F.max("source_rows").alias("source_rows"), F.max("target_rows").alias("target_rows"))
+        return both.select(
             F.lit(name).alias("check_name"), "source_rows", "target_rows", (F.col("source_rows") == F.col("target_rows")).alias("matched")
         )
 

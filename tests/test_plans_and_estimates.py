@@ -8,7 +8,7 @@ from plans import plan_text
 from strata.operators import approx
 from strata.plans import jobs
 
-REPORT_JOBS = ["sales_by_province", "kpi_measures_by_group", "top_customers", "yoy_growth_by_month", "card_yoy_growth", "dq_width_violations"]
+REPORT_JOBS = ["sales_by_province", "kpi_measures_by_group", "top_customers", "yoy_growth_by_month", "card_yoy_growth", "sliced_kpi_cards", "dq_width_violations", "dq_layer_reconciliation", "product_catalogue"]
 
 
 @pytest.mark.parametrize("name", REPORT_JOBS)
