@@ -47,7 +47,7 @@ ALL_VISUALS: Mapping[str, Visual] = {**EXECUTIVE_OVERVIEW, **CUSTOMER_ANALYSIS,
 
 
 def as_rows(name: str, df: DataFrame) -> DataFrame:
-    return df.select(F.lit(name).alias("visual"), F.to_json(F.struct(*df.columns)).alias("row"))
+    return df.select(F.lit(name).alias("visual"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
 
 
 def page(sales: DataFrame, ctx: ReportContext, visuals: Mapping[str, Visual]) -> DataFrame:

@@ -124,3 +124,21 @@ def test_distributed_rank_equals_window_rank(spark):
     got = {r["id"]: r["r"] for r in global_rank_desc(df, "v", "r", buckets=8).collect()}
     want = {r["id"]: r["r"] for r in df.withColumn("r", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last()))).collect()}
     assert got == want
+
+
+def test_pages_hold_the_same_rows_as_the_visuals(spark, scratch):
+    import json
+
+    from conftest import data_root
+    from strata.plans import jobs, pages, pipeline
+    from strata.plans.context import SAVED_CONTEXT
+    from strata.plans.warehouse import Warehouse
+
+    data = str(data_root() / "sf0.001")
+    sales = jobs.wide_sales(spark, data)
+    snap = pipeline.sales_snapshot(spark, sales, Warehouse(str(scratch / "pages")))
+    page = pages.page(snap, SAVED_CONTEXT, pages.PRODUCT_ANALYSIS)
+    got = sorted(json.loads(r["row"])["product_name"] or "" for r in page.where("visual = 'product_performance_matrix'").collect())
+    want = sorted(r["product_name"] or "" for r in reports.product_performance_matrix(sales, SAVED_CONTEXT).collect())
+    assert got == want
+    assert {r["visual"] for r in page.select("visual").distinct().collect()} == set(pages.PRODUCT_ANALYSIS)
