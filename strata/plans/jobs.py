@@ -391,9 +391,17 @@ def medallion_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run-log rows of one fresh refresh, read back from the run-log table."""
+    """Run-log rows of one fresh refresh, read back from the run-log table.
+
+    A refresh that stops at a failed step still returns its rows: the steps
+    that succeeded and the failed one, with its error message.
+    """
     wh = warehouse_for(spark, data_dir)
-    _, log = pipeline.medallion_refresh(spark, read_raw_tables(spark, data_dir), wh, DEFAULT_AS_OF, LOAD_STAMP, _raw_locations(data_dir))
+    log = pipeline.RunLog(wh)
+    try:
+        pipeline.medallion_refresh(spark, read_raw_tables(spark, data_dir), wh, DEFAULT_AS_OF, LOAD_STAMP, _raw_locations(data_dir), log)
+    except pipeline.StepFailed:
+        pass
     return pipeline.read_run_log(spark, wh).where(F.col("run_id") == log.run_id)
 
 

@@ -65,3 +65,11 @@ def test_snapshot_prunes_partitions(spark, scratch):
     years = {r["order_year"] for r in pipeline.read_sales_snapshot(spark, wh).select("order_year").distinct().collect()}
     assert None in years and 2021 in years
     assert os.path.isdir(os.path.join(wh.root, "gold", "_runs"))
+
+
+def test_run_log_of_a_refresh_that_stops(spark):
+    from strata.plans import jobs
+
+    rows = jobs.etl_run_log_job(spark, str(data_root() / "odd")).collect()
+    assert [(r["layer"], r["procedure_name"], r["status"], r["row_count"]) for r in rows] == [("silver", "dim_customer", "Failed", None)]
+    assert rows[0]["error_message"] and rows[0]["started_at"] <= rows[0]["ended_at"]
