@@ -109,3 +109,13 @@ def rank_desc_checked(df: DataFrame, value: str, out: str, max_single_task: int
     if df.count() <= max_single_task:
         return df.withColumn(out, rank_desc(value))
     return global_rank_desc(df, value, out)
+
+
+# Display order of calendar labels: each label sorts by its number column.
+LABEL_SORT_KEYS = {"month": "month_number", "quarter": "quarter_no", "month_name": "month_no"}
+
+
+def sort_by_column(df: DataFrame, label: str, key: str | None = None) -> DataFrame:
+    """Order rows for display by a label's companion key (month names by month number, not alphabetically)."""
+    key = key or LABEL_SORT_KEYS.get(label, label)
+    return df.orderBy(F.col(key).asc_nulls_last(), F.col(label).asc_nulls_last())

@@ -13,9 +13,11 @@ the sales on both sides.
 
 Plan: sales are pre-aggregated to (day, keys) first, so everything after the
 first aggregate is small. Calendar days (tagged current) and moved-back days
-(tagged prior) form one table bounded by the date span, which is broadcast;
-a single join with the daily totals and one aggregate then give both sums,
-with no outer join between the two sides.
+(tagged prior) form one table, at most two rows per calendar day; a single
+join with the daily totals and one aggregate then give both sums, with no
+outer join between the two sides. The day table is not hinted for broadcast:
+adaptive execution measures it once materialized and broadcasts it when it is
+small (a bogus far-future order date cannot force a huge broadcast).
 """
 
 from __future__ import annotations
@@ -95,7 +97,7 @@ def prior_year_comparison(
     )
     daily = daily_sales(sales, keys, fact_predicate)
     out = (
-        daily.join(F.broadcast(days), "date")
+        daily.join(days, "date")
         .groupBy("period", *keys)
         .agg(
             F.sum(F.when(F.col("is_current"), F.col("sales"))).cast(M.MONEY_SUM).alias("total_sales"),

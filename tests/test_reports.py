@@ -142,3 +142,10 @@ def test_pages_hold_the_same_rows_as_the_visuals(spark, scratch):
     want = sorted(r["product_name"] or "" for r in reports.product_performance_matrix(sales, SAVED_CONTEXT).collect())
     assert got == want
     assert {r["visual"] for r in page.select("visual").distinct().collect()} == set(pages.PRODUCT_ANALYSIS)
+
+
+def test_month_labels_sort_by_month_number(spark):
+    from strata.operators.grouping import sort_by_column
+
+    df = spark.createDataFrame([("Dec", 12), ("Apr", 4), ("Jan", 1)], "month string, month_number int")
+    assert [r["month"] for r in sort_by_column(df, "month").collect()] == ["Jan", "Apr", "Dec"]
