@@ -104,13 +104,14 @@ def _enriched_customers(raw: RawTables) -> DataFrame:
     )
 
 
-def silver_dim_customer(raw: RawTables, loaded_at: dt.datetime | None = None) -> DataFrame:
+def silver_dim_customer(raw: RawTables, loaded_at: dt.datetime | None = None, enriched: DataFrame | None = None) -> DataFrame:
     """The customer dimension, one row per key, without the key check.
 
     Use `customer_key_violations` (or `build_dim_customer`) to refuse a build
-    whose keys are NULL or matched by several ERP rows.
+    whose keys are NULL or matched by several ERP rows. `enriched` lets the
+    dimension and its key check share one plan.
     """
-    c = _enriched_customers(raw)
+    c = _enriched_customers(raw) if enriched is None else enriched
     out = c.select(
         F.col("cust_key"),
         F.col("cust_id").alias("customer_id"),
@@ -176,14 +177,14 @@ def silver_fact_orders(
     return _stamp(out, loaded_at)
 
 
-def customer_key_violations(raw: RawTables) -> DataFrame:
+def customer_key_violations(raw: RawTables, enriched: DataFrame | None = None) -> DataFrame:
     """Keys of the would-be customer dimension that are NULL or would repeat.
 
     A kept row repeats once per ERP match (no match counts as one), so a key
     with two birthdates or two addresses would occur twice. The NULL key
     reports the raw rows that carry it.
     """
-    c = _enriched_customers(raw)
+    c = _enriched_customers(raw) if enriched is None else enriched
     null_rows = raw.crm_cust_info.where(F.col("cust_key").isNull()).agg(F.count(F.lit(1)).alias("n"))
     repeated = c.where(F.col("_key").isNotNull()).select(
         F.lit("dim_customer").alias("table_name"),
@@ -237,12 +238,15 @@ def or_empty(build, raw: RawTables, *args) -> DataFrame:
 
     The check is a lazy NOT EXISTS subquery over the violations, so it runs
     inside the query that reads the dimension instead of as a separate job.
+    The customer dimension and its check are built from one enriched plan.
     """
-    unchecked, violations = {
-        build_dim_customer: (silver_dim_customer, customer_key_violations),
-        build_dim_product: (silver_dim_product, product_key_violations),
-    }[build]
-    return unchecked(raw, *args).where(~violations(raw).exists())
+    if build is build_dim_customer:
+        enriched = _enriched_customers(raw)
+        dim = silver_dim_customer(raw, *args, enriched=enriched)
+        return dim.where(~customer_key_violations(raw, enriched).exists())
+    if build is build_dim_product:
+        return silver_dim_product(raw, *args).where(~product_key_violations(raw).exists())
+    raise ValueError(f"not a checked build: {build!r}")
 
 
 def _stamp(df: DataFrame, loaded_at: dt.datetime | None) -> DataFrame:
