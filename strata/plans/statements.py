@@ -17,7 +17,7 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != PRELUDE)
 
 
-def reference_sql(name: str) -> str:
+def statement(name: str) -> str:
     """The full DuckDB statement for query `name`."""
     body = (SQL_DIR / f"{name}.sql").read_text()
     return (SQL_DIR / f"{PRELUDE}.sql").read_text() + "\n" + body

@@ -149,3 +149,21 @@ def test_month_labels_sort_by_month_number(spark):
 
     df = spark.createDataFrame([("Dec", 12), ("Apr", 4), ("Jan", 1)], "month string, month_number int")
     assert [r["month"] for r in sort_by_column(df, "month").collect()] == ["Jan", "Apr", "Dec"]
+
+
+def test_report_refresh_holds_every_visual_and_the_slicers(spark):
+    import json
+
+    from conftest import data_root
+    from strata.plans import jobs, pages
+
+    data = str(data_root() / "sf0.001")
+    out = jobs.report_refresh_job(spark, data)
+    visuals = {r["visual"] for r in out.select("visual").distinct().collect()}
+    assert visuals == set(pages.ALL_VISUALS) | {"slicers"}
+    got = sorted((d["slicer"], d["value"] or "") for d in (json.loads(r["row"]) for r in out.where("visual = 'slicers'").collect()))
+    want = sorted((r["slicer"], r["value"] or "") for r in jobs.slicer_values_job(spark, data).collect())
+    assert got == want
+    cards = [json.loads(r["row"]) for r in out.where("visual = 'card_total_sales'").collect()]
+    assert len(cards) == 1
+    assert cards[0]["total_sales"] == float(jobs.card_total_sales_job(spark, data).first()["total_sales"])
