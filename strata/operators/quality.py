@@ -219,3 +219,16 @@ def read_history(spark, history_path: str, run_id: str | None = None) -> DataFra
     if run_id is None:
         return h
     return h.where(F.col("run_id") == run_id).select("check_name", "violations")
+
+
+def sales_by_order_status(crm_sales_details: DataFrame) -> DataFrame:
+    """Order lines, distinct orders and sales per raw order status as written (NULL is a status).
+
+    The fact table drops the status, so this reads the raw lines: it sizes cancelled, returned
+    and on-hold business, and shows status spellings that need conforming.
+    """
+    return crm_sales_details.groupBy("status").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        M.distinct_with_null(F.col("ord_id")).cast("bigint").alias("orders"),
+        F.sum(M.line_sales()).cast(M.MONEY_SUM).alias("total_sales"),
+    )

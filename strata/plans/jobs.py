@@ -441,3 +441,7 @@ def report_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     years = date_dimension(snap).select("year").distinct()
     slicers = pages.as_rows("slicers", pages.slicer_lists(snap, years, SAVED_CONTEXT))
     return visuals.unionByName(slicers)
+
+
+def sales_by_order_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.sales_by_order_status(read_raw_tables(spark, data_dir).crm_sales_details)
