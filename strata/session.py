@@ -21,6 +21,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.showConsoleProgress": "false",
+    # Batch jobs need no web UI; event logs give stage and task times instead.
+    "spark.ui.enabled": "false",
 }
 
 
