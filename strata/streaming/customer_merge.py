@@ -9,14 +9,16 @@ order, ends in the state a full rebuild from all rows would give. ERP
 birthdates and addresses are attached to the final state exactly as in
 `strata.operators.silver`.
 
-Each merge writes a new state version `v=<n>` and then appends the batch to
-the applied-batch log, which names the version it produced. A restart reads
-the log, skips applied batches and continues from the last version; a merge
-interrupted before its log entry is simply redone.
+Each merge writes a new state version into a folder of its own and then
+appends the batch to the applied-batch log, which names the version and its
+folder. A restart reads the log, skips applied batches and continues from the
+last version; a merge interrupted before its log entry is simply redone into
+a new folder, and nothing written earlier is overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
@@ -34,6 +36,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("version", T.LongType(), False),
         T.StructField("rows_in_batch", T.LongType(), False),
         T.StructField("keys_after", T.LongType(), False),
+        T.StructField("state_path", T.StringType(), False),
     ]
 )
 
@@ -54,17 +57,21 @@ class CustomerMerge:
         except AnalysisException:
             return None
 
+    def _entries(self, spark: SparkSession) -> list:
+        log = self.log(spark)
+        return [] if log is None else log.collect()
+
     def applied(self, spark: SparkSession) -> dict[str, int]:
         """Applied batch ids and the state version each produced (bounded by the number of batches)."""
-        log = self.log(spark)
-        return {} if log is None else {r["batch_id"]: r["version"] for r in log.collect()}
+        return {r["batch_id"]: r["version"] for r in self._entries(spark)}
 
     def state(self, spark: SparkSession) -> DataFrame:
         """The current winning CRM rows (empty before the first batch)."""
-        versions = self.applied(spark)
-        if not versions:
+        entries = self._entries(spark)
+        if not entries:
             return spark.createDataFrame([], CRM_CUST_INFO.schema)
-        return spark.read.schema(CRM_CUST_INFO.schema).parquet(self._path("state", f"v={max(versions.values())}"))
+        latest = max(entries, key=lambda r: r["version"])
+        return spark.read.schema(CRM_CUST_INFO.schema).parquet(latest["state_path"])
 
     def apply(self, spark: SparkSession, batch_id: str, rows: DataFrame) -> bool:
         """Merge one batch; returns False when the batch was applied before."""
@@ -73,10 +80,10 @@ class CustomerMerge:
             return False
         version = max(versions.values(), default=0) + 1
         merged = silver.latest_customers(self.state(spark).unionByName(rows.select(*CRM_CUST_INFO.names))).drop("_key")
-        path = self._path("state", f"v={version}")
-        merged.write.mode("overwrite").parquet(path)
+        path = self._path("state", f"v={version}-{uuid.uuid4()}")
+        merged.write.mode("errorifexists").parquet(path)
         written = spark.read.parquet(path)
-        entry = [(batch_id, version, rows.count(), written.count())]
+        entry = [(batch_id, version, rows.count(), written.count(), path)]
         spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._path("applied"))
         return True
 
