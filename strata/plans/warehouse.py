@@ -2,10 +2,12 @@
 
 Layout under a root folder (shared storage on a cluster):
 
-    <root>/bronze/<table>/                  raw tables loaded from CSV exports
-    <root>/bronze/_quarantine/              rejected export lines
     <root>/<ns>/_runs/<run_id>/<table>/     one folder per write of a published set
+                                            (bronze: raw tables, _quarantine, _file_outcomes;
+                                            silver: dim_customer, dim_product, fact_orders;
+                                            gold: sales_analytics, the year-partitioned snapshot)
     <root>/<ns>/_published/                 append-only log: (run_id, tables, published_at)
+    <root>/bronze/appended/<table>/         append-only raw tables and quarantine, one load per file
     <root>/ops/etl_run_log/                 append-only run log
     <root>/ops/dq_history/                  append-only data-quality history
 
