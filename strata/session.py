@@ -33,3 +33,20 @@ def build_session(master: str | None = None, app_name: str = "strata", **conf: s
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 * 1024**2, max_partitions: int = 200_000) -> dict[str, str]:
+    """Shuffle and scan sizing for jobs over `input_bytes` of raw Parquet.
+
+    Each shuffle starts with enough partitions for about `partition_bytes`
+    of input each, so no partition outgrows executor memory on the largest
+    shuffle (the order-line join and aggregate); adaptive execution then
+    merges the small ones. At 100 TB this gives the capped 200,000 partitions
+    (about 0.5 GB each before column pruning and partial aggregation).
+    """
+    n = max(8, min(max_partitions, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(n),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }

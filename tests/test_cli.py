@@ -21,3 +21,11 @@ def test_job_prints_its_rows(spark):
         cli.main(["job", "bronze_row_counts", "--source", str(data_root() / "sf0.001")])
     out = buf.getvalue()
     assert "crm_sales_details" in out and "row_count" in out
+
+
+def test_sizing_grows_with_input_and_is_capped():
+    from strata.session import sizing_conf
+
+    assert sizing_conf(10 * 1024**2)["spark.sql.shuffle.partitions"] == "8"
+    assert sizing_conf(1024**4)["spark.sql.shuffle.partitions"] == "4096"
+    assert sizing_conf(100 * 1024**5)["spark.sql.shuffle.partitions"] == "200000"
