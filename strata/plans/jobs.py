@@ -26,10 +26,14 @@ from strata.sources import bronze_load
 from strata.sources.raw import read_raw_tables
 from strata.sources.schemas import RAW_TABLE_NAMES
 
+# Load time stamped on Silver rows by these jobs. It is fixed (the reporting date's midnight)
+# so that a job's output depends only on its input; the command-line refresh stamps the
+# actual time.
 LOAD_STAMP = dt.datetime(2025, 7, 1, 0, 0, 0)
 
 
 def wide_sales(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The Gold wide table (one row per fact line with its attributes), built lazily from the raw tables."""
     return gold.sales_analytics(read_raw_tables(spark, data_dir), as_of)
 
 
