@@ -167,3 +167,17 @@ def test_report_refresh_holds_every_visual_and_the_slicers(spark):
     cards = [json.loads(r["row"]) for r in out.where("visual = 'card_total_sales'").collect()]
     assert len(cards) == 1
     assert cards[0]["total_sales"] == float(jobs.card_total_sales_job(spark, data).first()["total_sales"])
+
+
+def test_breakdowns_add_up_to_the_total(spark):
+    from conftest import data_root
+    from strata.plans import jobs
+
+    data = str(data_root() / "sf0.01")
+    total = jobs.card_total_sales_job(spark, data).first()["total_sales"]
+    for job in (jobs.sales_by_province_job, jobs.monthly_sales_and_margin_job, jobs.segment_sales_by_month_job):
+        assert sum(r["total_sales"] for r in job(spark, data).collect()) == total
+    levels = {}
+    for r in jobs.sales_by_calendar_job(spark, data).collect():
+        levels[r["level"]] = levels.get(r["level"], 0) + r["total_sales"]
+    assert len(set(levels.values())) == 1 and len(levels) == 5
