@@ -181,3 +181,20 @@ def test_breakdowns_add_up_to_the_total(spark):
     for r in jobs.sales_by_calendar_job(spark, data).collect():
         levels[r["level"]] = levels.get(r["level"], 0) + r["total_sales"]
     assert len(set(levels.values())) == 1 and len(levels) == 5
+
+
+def test_distributed_rank_on_money_values(spark):
+    import random
+    from decimal import Decimal
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from strata.operators.grouping import global_rank_desc
+
+    rnd = random.Random(3)
+    rows = [(i, None if rnd.random() < 0.05 else Decimal(rnd.choice(["12.50", f"{rnd.randint(0, 10**6)}.{rnd.randint(0, 99):02d}"]))) for i in range(1500)]
+    df = spark.createDataFrame(rows, "id int, v decimal(38,2)")
+    got = {r["id"]: r["r"] for r in global_rank_desc(df, "v", "r", buckets=16).collect()}
+    want = {r["id"]: r["r"] for r in df.withColumn("r", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last()))).collect()}
+    assert got == want
