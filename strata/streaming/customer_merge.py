@@ -65,9 +65,9 @@ class CustomerMerge:
         """Applied batch ids and the state version each produced (bounded by the number of batches)."""
         return {r["batch_id"]: r["version"] for r in self._entries(spark)}
 
-    def state(self, spark: SparkSession) -> DataFrame:
+    def state(self, spark: SparkSession, entries: list | None = None) -> DataFrame:
         """The current winning CRM rows (empty before the first batch)."""
-        entries = self._entries(spark)
+        entries = self._entries(spark) if entries is None else entries
         if not entries:
             return spark.createDataFrame([], CRM_CUST_INFO.schema)
         latest = max(entries, key=lambda r: r["version"])
@@ -75,11 +75,11 @@ class CustomerMerge:
 
     def apply(self, spark: SparkSession, batch_id: str, rows: DataFrame) -> bool:
         """Merge one batch; returns False when the batch was applied before."""
-        versions = self.applied(spark)
-        if batch_id in versions:
+        entries = self._entries(spark)
+        if any(r["batch_id"] == batch_id for r in entries):
             return False
-        version = max(versions.values(), default=0) + 1
-        merged = silver.latest_customers(self.state(spark).unionByName(rows.select(*CRM_CUST_INFO.names))).drop("_key")
+        version = max((r["version"] for r in entries), default=0) + 1
+        merged = silver.latest_customers(self.state(spark, entries).unionByName(rows.select(*CRM_CUST_INFO.names))).drop("_key")
         path = self._path("state", f"v={version}-{uuid.uuid4()}")
         merged.write.mode("errorifexists").parquet(path)
         written = spark.read.parquet(path)
