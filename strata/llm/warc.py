@@ -27,6 +27,8 @@ from strata.llm.common import cut, join_by_size
 #: Payloads shorter than this are always stored.
 LEAST_REVISIT = 1000
 SPLIT_BYTES = 16 << 20
+#: Tasks that read archives at most; beyond it, each reads several splits.
+MOST_TASKS = 10_000
 MAGIC = b"\x1f\x8b\x08"
 _PIECE = 1 << 16
 
@@ -191,4 +193,6 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(split_bytes).cast("long")))
     splits = archives.where("size > 0").select("archive", "size", start.alias("start"))
     stop = F.least(F.col("start") + split_bytes, F.col("size")).alias("stop")
-    return splits.select("archive", "start", stop).repartition("archive", "start").mapInArrow(_read, RECORDS)
+    # A fixed number of tasks: by their few bytes, adaptive execution would put all splits into one.
+    tasks = min(max(splits.count(), 1), MOST_TASKS)
+    return splits.select("archive", "start", stop).repartition(tasks, "archive", "start").mapInArrow(_read, RECORDS)
