@@ -143,11 +143,13 @@ def candidate_links(texts: DataFrame) -> DataFrame:
     """Pairs (a, b) of texts to compare, from (digest, bands): at most two for each text and band."""
     band = F.posexplode(F.arrays_zip(F.col("bands").alias("v"), F.concat(F.slice("bands", 2, 1 << 20), F.slice("bands", 1, 1)).alias("next"))).alias("band", "at")
     buckets = texts.select("digest", band).select("digest", F.xxhash64("band", "at.v").alias("bucket"), F.xxhash64("band", "at.v", "at.next").alias("part"))
-    shared = cut(buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket"))
+    # Aggregates are written before they are joined: adaptive execution can then split a hot bucket.
+    sizes = cut(buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    shared = cut(buckets.join(sizes, "bucket"))
     known = shared.join(shared.groupBy("digest").agg(F.sum("size").alias("reach")), "digest")
     links = []
     for group in ("bucket", "part"):
-        centre = known.groupBy(group).agg(F.max(F.struct("reach", "digest")).getField("digest").alias("centre"))
+        centre = cut(known.groupBy(group).agg(F.max(F.struct("reach", "digest")).getField("digest").alias("centre")))
         links.append(shared.join(centre, group).where("digest <> centre").select(F.least("digest", "centre").alias("a"), F.greatest("digest", "centre").alias("b")))
     return links[0].union(links[1]).distinct()
 
@@ -179,9 +181,9 @@ def duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text_colu
     similar = pairs.select("a", "b", "bag_a", "bag_b").mapInArrow(_similar(similarity), "a binary, b binary")
 
     roots = connected_components(similar).select(F.col("node").alias("digest"), "root")
-    members = prints.select("id", "digest").join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+    members = cut(prints.select("id", "digest").join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest")))
     first = F.min(F.struct(F.col("id").isNull(), "id", "digest")).alias("first")
-    classes = members.join(members.groupBy("root").agg(first), "root")
+    classes = members.join(cut(members.groupBy("root").agg(first)), "root")
     keep = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("digest") == F.col("first.digest"))
     return classes.select(F.col("id").alias(id_column), "digest", F.col("first.id").alias("class_id"), keep.alias("keep"))
 
