@@ -8,8 +8,10 @@ points above its weight are passed over. Two texts agree in a slot with a probab
 their weighted Jaccard similarity.
 
 Texts that agree in all values of a band become candidates, and the overlap of their bags
-decides. Within a bucket no pairs are listed: each text is compared with the bucket's most
-connected text, and with that of the bucket's part which also agrees in the next band.
+decides. A bucket of similar texts isn't listed as pairs: each text is first compared with the
+bucket's most connected text, and with that of the bucket's part which also agrees in the next
+band. This joins nearly all near-duplicates into classes. Only texts that share a bucket but are
+still in different classes are then compared with each other, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import cut, join_by_size
+from strata.llm.common import cut, free_name, join_by_size
 from strata.llm.components import connected_components
 from strata.llm.utf8 import blocks, mix, shingles, text_bytes
 
@@ -139,13 +141,17 @@ def _similar(threshold: float) -> Callable:
     return run
 
 
-def candidate_links(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts to compare, from (digest, bands): at most two for each text and band."""
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """(bucket, digest, part, size) of texts (digest, bands) for each band that they share with others."""
     band = F.posexplode(F.arrays_zip(F.col("bands").alias("v"), F.concat(F.slice("bands", 2, 1 << 20), F.slice("bands", 1, 1)).alias("next"))).alias("band", "at")
     buckets = texts.select("digest", band).select("digest", F.xxhash64("band", "at.v").alias("bucket"), F.xxhash64("band", "at.v", "at.next").alias("part"))
     # Aggregates are written before they are joined: adaptive execution can then split a hot bucket.
     sizes = cut(buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    shared = cut(buckets.join(sizes, "bucket"))
+    return cut(buckets.join(sizes, "bucket"))
+
+
+def links_to_centres(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts to compare first: at most two for each text and band."""
     known = shared.join(shared.groupBy("digest").agg(F.sum("size").alias("reach")), "digest")
     links = []
     for group in ("bucket", "part"):
@@ -154,6 +160,21 @@ def candidate_links(texts: DataFrame) -> DataFrame:
     return links[0].union(links[1]).distinct()
 
 
+def links_between_classes(shared: DataFrame, roots: DataFrame, sizes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts that share a bucket but not a class (node, root).
+
+    Texts whose numbers of shingles, `sizes` (digest, n), are too far apart can't be similar and make no pair.
+    """
+    placed = shared.select("bucket", "digest").join(sizes, "digest").join(roots.withColumnRenamed("node", "digest"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+    placed = cut(placed)
+    mixed = cut(placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket"))
+    left = cut(placed.join(mixed, "bucket"))
+    a, b = (left.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("digest", "root", "n"))) for side in "ab")
+    near = (F.col("n_a") >= similarity * F.col("n_b")) & (F.col("n_b") >= similarity * F.col("n_a"))
+    pairs = a.join(b, "bucket").where((F.col("digest_a") < F.col("digest_b")) & (F.col("root_a") != F.col("root_b")) & near)
+    return pairs.select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")).distinct()
+
+
 def duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = WORDS, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """One row per document: its id, `digest` (MD5 of the text), `class_id` and `keep`.
 
@@ -170,17 +191,27 @@ def duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text_colu
     source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     prints = cut(source.mapInArrow(_fingerprint(words, bands, rows), f"id {id_type}, digest binary, bands array<bigint>"))
     texts = prints.groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
-    links = cut(candidate_links(texts))
+    shared = shared_buckets(texts)
+    links = cut(links_to_centres(shared))
 
     linked = links.select(F.col("a").alias("digest")).union(links.select("b")).distinct()
     wanted = cut(texts.select("digest", "id").join(linked, "digest"))
     digest = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
     chosen = join_by_size(source.withColumn("digest", digest), wanted, ["digest", "id"], "left_semi")
     sets = cut(chosen.select("digest", "text").mapInArrow(_bags_as_sets(words), "digest binary, bag binary").dropDuplicates(["digest"]))
-    pairs = links.join(sets.select(F.col("digest").alias("a"), F.col("bag").alias("bag_a")), "a").join(sets.select(F.col("digest").alias("b"), F.col("bag").alias("bag_b")), "b")
-    similar = pairs.select("a", "b", "bag_a", "bag_b").mapInArrow(_similar(similarity), "a binary, b binary")
 
-    roots = connected_components(similar).select(F.col("node").alias("digest"), "root")
+    def similar(pairs: DataFrame) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(sets.select(F.col("digest").alias(side), F.col("bag").alias(f"bag_{side}")), side)
+        return cut(pairs.select("a", "b", "bag_a", "bag_b").mapInArrow(_similar(similarity), "a binary, b binary"))
+
+    found = similar(links)
+    roots = connected_components(found)
+    sizes = sets.select("digest", (F.octet_length("bag") / 8).alias("n"))
+    further = similar(cut(links_between_classes(shared, roots, sizes, similarity).join(links, ["a", "b"], "left_anti")))
+    if not further.isEmpty():
+        roots = connected_components(found.union(further))
+    roots = roots.select(F.col("node").alias("digest"), "root")
     members = cut(prints.select("id", "digest").join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest")))
     first = F.min(F.struct(F.col("id").isNull(), "id", "digest")).alias("first")
     classes = members.join(cut(members.groupBy("root").agg(first)), "root")
@@ -194,13 +225,14 @@ def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
     Of rows equal in id and text one stays, too.
     """
     classes = cut(duplicate_classes(documents, id_column, text_column, **settings))
-    keyed = documents.withColumn("_text_digest", F.unhex(F.md5(F.coalesce(text_column, F.lit("")))))
-    key = classes.select(F.col(id_column), F.col("digest").alias("_text_digest"), "keep")
+    digest = free_name(documents, "_text_digest")
+    keyed = documents.withColumn(digest, F.unhex(F.md5(F.coalesce(text_column, F.lit("")))))
+    key = classes.select(F.col(id_column), F.col("digest").alias(digest), "keep")
     gone = cut(key.where("NOT keep").drop("keep").distinct())
-    repeated = cut(key.where("keep").groupBy(id_column, "_text_digest").count().where("count > 1").drop("count"))
-    on = [id_column, "_text_digest"]
+    repeated = cut(key.where("keep").groupBy(id_column, digest).count().where("count > 1").drop("count"))
+    on = [id_column, digest]
     left = join_by_size(keyed, gone, on, "left_anti")
     if not repeated.isEmpty():
         once = join_by_size(left, repeated, on, "left_semi").dropDuplicates(on)
         left = join_by_size(left, repeated, on, "left_anti").union(once)
-    return left.drop("_text_digest")
+    return left.drop(digest)
