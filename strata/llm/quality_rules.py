@@ -130,7 +130,7 @@ def learn(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING
     chosen = F.broadcast(cut(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)))
     measured, statistics = with_statistics(documents.select("doc_id", "text").join(chosen, "doc_id"))
     values = F.array(*measures(statistics)).alias("values")
-    rows = measured.where(~breaks_limits(statistics)).select("doc_id", "quality", values).orderBy("doc_id", "values").collect()
+    rows = measured.where(~breaks_limits(statistics)).select("doc_id", "quality", values).orderBy(F.xxhash64("doc_id"), "doc_id", "values").collect()
     return decision_list([(tuple(r["values"]), r["quality"] == 0) for r in rows])
 
 
