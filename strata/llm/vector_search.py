@@ -83,7 +83,7 @@ class PivotIndex(NamedTuple):
         chosen = [r["vector"] for r in vectors.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()]
         squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
         length = vectors.agg(F.max(squared)).first()[0] or 0.0
-        points = np.array(chosen, float).reshape(len(chosen), -1)
+        points = np.array(chosen, float).reshape(len(chosen), len(chosen[0]) if chosen else 0)
         filed = vectors.mapInArrow(_file(points, length), INDEX)
         order = ["pivot", "distance", "id"]
         return cls(cut(filed.repartitionByRange(*order).sortWithinPartitions(*order)), points, length)
