@@ -10,8 +10,9 @@ their weighted Jaccard similarity.
 Texts that agree in all values of a band become candidates, and the overlap of their bags
 decides. A bucket of similar texts isn't listed as pairs: each text is first compared with the
 bucket's most connected text, and with that of the bucket's part which also agrees in the next
-band. This joins nearly all near-duplicates into classes. Only texts that share a bucket but are
-still in different classes are then compared with each other, so that no link is lost.
+band. This joins nearly all near-duplicates into classes. Texts that share a bucket but are still
+in different classes are then compared across classes, within narrower groups that agree in two
+bands. The number of comparisons grows with the number of texts, however large a group is.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ WORDS = 5
 SIMILARITY = 0.8
 #: 24 bands of 5 values: texts of similarity 0.8 agree in none of them once in 14,000 pairs.
 BANDS, ROWS = 24, 5
+#: Distances between the two bands of a narrower group.
+SHIFTS = (1, 2, 3, 4)
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -160,19 +163,26 @@ def links_to_centres(shared: DataFrame) -> DataFrame:
     return links[0].union(links[1]).distinct()
 
 
-def links_between_classes(shared: DataFrame, roots: DataFrame, sizes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of texts that share a bucket but not a class (node, root).
+def links_between_classes(shared: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs (a, b) to compare across classes (node, root): at most two for each text and narrower group.
 
-    Texts whose numbers of shingles, `sizes` (digest, n), are too far apart can't be similar and make no pair.
+    Each group of texts that agree in two bands names one text of its first and one of its last
+    class, chosen by a hash, and its texts of other classes are compared with them.
     """
-    placed = shared.select("bucket", "digest").join(sizes, "digest").join(roots.withColumnRenamed("node", "digest"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
-    placed = cut(placed)
-    mixed = cut(placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket"))
-    left = cut(placed.join(mixed, "bucket"))
-    a, b = (left.select("bucket", *(F.col(c).alias(f"{c}_{side}") for c in ("digest", "root", "n"))) for side in "ab")
-    near = (F.col("n_a") >= similarity * F.col("n_b")) & (F.col("n_b") >= similarity * F.col("n_a"))
-    pairs = a.join(b, "bucket").where((F.col("digest_a") < F.col("digest_b")) & (F.col("root_a") != F.col("root_b")) & near)
-    return pairs.select(F.col("digest_a").alias("a"), F.col("digest_b").alias("b")).distinct()
+    known = roots.withColumnRenamed("node", "digest")
+    placed = shared.select("bucket", "digest").join(known, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+    buckets = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket")
+    apart = cut(placed.join(cut(buckets), "bucket").select("digest", "root").distinct())
+
+    n = F.size("bands")
+    value = lambda i: F.get("bands", F.pmod(i, n))
+    keys = F.flatten(F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.array(*(F.xxhash64(i, F.lit(shift), value(i), value(i + shift)) for shift in SHIFTS))))
+    groups = texts.select("digest", "bands").join(apart, "digest").select("digest", "root", F.explode(keys).alias("group"))
+    one = F.struct("root", F.xxhash64("group", "digest"), "digest")
+    named = cut(groups.groupBy("group").agg(F.min(one).alias("low"), F.max(one).alias("high")).where("low.root <> high.root"))
+    other = F.explode(F.array("low", "high")).alias("other")
+    pairs = groups.join(named, "group").select("digest", "root", other).where("root <> other.root")
+    return pairs.select(F.least("digest", "other.digest").alias("a"), F.greatest("digest", "other.digest").alias("b")).distinct()
 
 
 def duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = WORDS, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -207,8 +217,7 @@ def duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text_colu
 
     found = similar(links)
     roots = connected_components(found)
-    sizes = sets.select("digest", (F.octet_length("bag") / 8).alias("n"))
-    further = similar(cut(links_between_classes(shared, roots, sizes, similarity).join(links, ["a", "b"], "left_anti")))
+    further = similar(cut(links_between_classes(shared, texts, roots).join(links, ["a", "b"], "left_anti")))
     if not further.isEmpty():
         roots = connected_components(found.union(further))
     roots = roots.select(F.col("node").alias("digest"), "root")
