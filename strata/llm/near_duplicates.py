@@ -12,7 +12,8 @@ decides. A bucket of similar texts isn't listed as pairs: each text is first com
 bucket's most connected text, and with that of the bucket's part which also agrees in the next
 band. This joins nearly all near-duplicates into classes. Texts that share a bucket but are still
 in different classes are then compared across classes, within narrower groups that agree in two
-bands. The number of comparisons grows with the number of texts, however large a group is.
+bands, until that joins no more classes. The number of comparisons of a pass grows with the number
+of texts, however large a group is.
 """
 
 from __future__ import annotations
@@ -217,9 +218,14 @@ def duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text_colu
 
     found = similar(links)
     roots = connected_components(found)
-    further = similar(cut(links_between_classes(shared, texts, roots).join(links, ["a", "b"], "left_anti")))
-    if not further.isEmpty():
-        roots = connected_components(found.union(further))
+    # Joined classes make others the first and last of their groups, so this is repeated until no link is new.
+    while True:
+        pairs = cut(links_between_classes(shared, texts, roots).join(links, ["a", "b"], "left_anti"))
+        further = similar(pairs)
+        if further.isEmpty():
+            break
+        links, found = links.union(pairs), found.union(further)
+        roots = connected_components(found)
     roots = roots.select(F.col("node").alias("digest"), "root")
     members = cut(prints.select("id", "digest").join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest")))
     first = F.min(F.struct(F.col("id").isNull(), "id", "digest")).alias("first")
