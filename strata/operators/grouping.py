@@ -23,7 +23,7 @@ def measures_by(
     With `totals`, a grouping set adds one grand-total row (`is_total` true,
     grouping columns NULL) computed from the rows themselves, so distinct
     counts and ratios are exact there too; `grouping_id` tells it apart from a
-    group whose key is NULL. Only the base aggregates the measures need are
+    group whose key is NULL. The total row is there even without sales. Only the base aggregates the measures need are
     computed. Groups whose measures are all NULL are dropped.
     """
     bases = M.required_bases(list(measures) + list(extra_bases))
@@ -33,6 +33,11 @@ def measures_by(
         grouped = sales.groupingSets([by, []], *by) if by else sales.groupBy()
         agg_cols = agg_cols + [(F.grouping_id() > 0).alias("is_total")] if by else agg_cols + [F.lit(True).alias("is_total")]
         out = grouped.agg(*agg_cols)
+        if by:
+            # Grouping sets over no rows give no rows, not even the total.
+            n_rows = F.count(F.lit(1)).alias("_rows")
+            nothing = sales.limit(1).agg(*agg_cols[:-1], n_rows).where("_rows = 0").drop("_rows").withColumn("is_total", F.lit(True))
+            out = out.unionByName(nothing, allowMissingColumns=True)
         keys = by + ["is_total"]
     else:
         out = sales.groupBy(*by).agg(*agg_cols)
@@ -85,9 +90,6 @@ def global_rank_desc(df: DataFrame, value: str, out: str, buckets: int = 64) ->
     return df.join(ranks, v.eqNullSafe(ranks["_v"]), "left").drop("_v")
 
 
-SINGLE_TASK_RANK_ROWS = 1_000_000
-
-
 def materialized(df: DataFrame) -> DataFrame:
     """Cut the lineage of `df` into the session's checkpoint folder, when one is set.
 
@@ -99,18 +101,6 @@ def materialized(df: DataFrame) -> DataFrame:
     return df
 
 
-def rank_desc_checked(df: DataFrame, value: str, out: str, max_single_task: int = SINGLE_TASK_RANK_ROWS) -> DataFrame:
-    """Global rank by `value` descending, in one task only when the row count is proven small.
-
-    Pass a materialized input (see `materialized`): the frame is counted
-    first. Up to `max_single_task` rows are ranked by an ordinary window;
-    beyond that `global_rank_desc` spreads the work.
-    """
-    if df.count() <= max_single_task:
-        return df.withColumn(out, rank_desc(value))
-    return global_rank_desc(df, value, out)
-
-
 # Display order of calendar labels: each label sorts by its number column.
 LABEL_SORT_KEYS = {"month": "month_number", "quarter": "quarter_no", "month_name": "month_no"}
 

@@ -21,16 +21,11 @@ from strata.functions import measures as M
 from strata.functions import rules
 from strata.plans import pages, pipeline, reports
 from strata.plans.context import DEFAULT_AS_OF, SAVED_CONTEXT, ReportContext
-from strata.plans.warehouse import warehouse_for
+from strata.plans.warehouse import now, warehouse_for
 from strata.sources import bronze_load
 from strata.sources.raw import read_raw_tables
 from strata.sources.schemas import RAW_TABLE_NAMES
 
-# Load time stamped on Silver rows by these jobs. It is fixed (the reporting date's midnight)
-# so that a job's output depends only on its input; the command-line refresh stamps the
-# actual time.
-LOAD_STAMP = dt.datetime(2025, 7, 1, 0, 0, 0)
-
 
 def wide_sales(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The Gold wide table (one row per fact line with its attributes), built lazily from the raw tables."""
@@ -40,19 +35,19 @@ def wide_sales(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_O
 # Silver and Gold builds.
 def silver_dim_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_tables(spark, data_dir)
-    return silver.or_empty(silver.build_dim_customer, raw, LOAD_STAMP)
+    return silver.or_empty(silver.build_dim_customer, raw, now())
 
 
 def silver_dim_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_tables(spark, data_dir)
-    return silver.or_empty(silver.build_dim_product, raw, LOAD_STAMP)
+    return silver.or_empty(silver.build_dim_product, raw, now())
 
 
 def silver_fact_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_tables(spark, data_dir)
     customers = silver.or_empty(silver.build_dim_customer, raw)
     products = silver.or_empty(silver.build_dim_product, raw)
-    return silver.silver_fact_orders(raw.crm_sales_details, customers, products, LOAD_STAMP)
+    return silver.silver_fact_orders(raw.crm_sales_details, customers, products, now())
 
 
 def gold_dim_customer_info_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,13 +364,13 @@ csv_ingest_locations_job = _ingest("erp_locations")
 # Warehouse refresh steps.
 def silver_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_tables(spark, data_dir)
-    return pipeline.silver_publish(spark, raw, warehouse_for(spark, data_dir), LOAD_STAMP)
+    return pipeline.silver_publish(spark, raw, warehouse_for(spark, data_dir), now())
 
 
 def publish_gold_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish Silver from the raw tables as they are now, then the Gold views over it."""
     wh = warehouse_for(spark, data_dir)
-    if wh.published_run(spark, "silver") is None:
-        pipeline.silver_publish(spark, read_raw_tables(spark, data_dir), wh, LOAD_STAMP)
+    pipeline.silver_publish(spark, read_raw_tables(spark, data_dir), wh, now())
     return pipeline.publish_gold_views(spark, wh, DEFAULT_AS_OF)
 
 
@@ -389,7 +384,7 @@ def _raw_locations(data_dir: str) -> dict[str, str]:
 
 def medallion_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     counts, _ = pipeline.medallion_refresh(
-        spark, read_raw_tables(spark, data_dir), warehouse_for(spark, data_dir), DEFAULT_AS_OF, LOAD_STAMP, _raw_locations(data_dir)
+        spark, read_raw_tables(spark, data_dir), warehouse_for(spark, data_dir), DEFAULT_AS_OF, now(), _raw_locations(data_dir)
     )
     return counts
 
@@ -403,7 +398,7 @@ def etl_run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse_for(spark, data_dir)
     log = pipeline.RunLog(wh)
     try:
-        pipeline.medallion_refresh(spark, read_raw_tables(spark, data_dir), wh, DEFAULT_AS_OF, LOAD_STAMP, _raw_locations(data_dir), log)
+        pipeline.medallion_refresh(spark, read_raw_tables(spark, data_dir), wh, DEFAULT_AS_OF, now(), _raw_locations(data_dir), log)
     except pipeline.StepFailed:
         pass
     return pipeline.read_run_log(spark, wh).where(F.col("run_id") == log.run_id)
@@ -419,11 +414,9 @@ def approx_unique_customers_by_month_job(spark: SparkSession, data_dir: str) ->
 
 
 # Report pages over the stored snapshot.
-def _snapshot(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
-    wh = warehouse_for(spark, data_dir)
-    if refresh or wh.published_run(spark, "gold") is None:
-        return pipeline.sales_snapshot(spark, wide_sales(spark, data_dir), wh)
-    return pipeline.read_sales_snapshot(spark, wh)
+def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new snapshot of the raw tables as they are now."""
+    return pipeline.sales_snapshot(spark, wide_sales(spark, data_dir), warehouse_for(spark, data_dir))
 
 
 def executive_overview_page_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -440,7 +433,7 @@ def product_analysis_page_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the snapshot, then all fifteen visuals and the slicer lists under the saved filters."""
-    snap = _snapshot(spark, data_dir, refresh=True)
+    snap = _snapshot(spark, data_dir)
     visuals = pages.page(snap, SAVED_CONTEXT, pages.ALL_VISUALS)
     years = date_dimension(snap).select("year").distinct()
     slicers = pages.as_rows("slicers", pages.slicer_lists(snap, years, SAVED_CONTEXT))

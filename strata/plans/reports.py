@@ -8,13 +8,15 @@ distinct counts are exact and count NULL as one value.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import measures as M
 from strata.functions import rules
-from strata.operators.grouping import materialized, measures_by, rank_desc, rank_desc_checked, share_of
-from strata.operators.prior_year import prior_year_comparison
+from strata.operators.grouping import global_rank_desc, materialized, measures_by, rank_desc, share_of
+from strata.operators.prior_year import prior_year_comparison, yoy_growth
 from strata.plans.context import ReportContext
 
 
@@ -38,9 +40,17 @@ def card_profit_margin(sales: DataFrame, ctx: ReportContext) -> DataFrame:
 
 
 def card_yoy_growth(sales: DataFrame, ctx: ReportContext, calendar_dates: DataFrame | None = None) -> DataFrame:
-    """Sales of the selection against the same days a year earlier; always one row."""
-    from strata.operators.prior_year import yoy_growth
+    """Sales of the selection against the same days a year earlier; always one row.
 
+    A selected year counts whole, wherever the sales begin and end. Without one,
+    `calendar_dates` (or `sales`) sets the first and last day.
+    """
+    if ctx.year is not None:
+        first, last = dt.date(ctx.year, 1, 1), dt.date(ctx.year, 12, 31)
+        calendar_dates = sales.sparkSession.range(1).select(F.explode(F.array(F.lit(first), F.lit(last))).alias("order_date"))
+        sales = sales.where(F.col("order_date").between(F.lit(dt.date(ctx.year - 1, 1, 1)), F.lit(last)))
+        if "order_year" in sales.columns:
+            sales = sales.where(F.col("order_year").isin(ctx.year - 1, ctx.year))
     cmp = prior_year_comparison(
         sales,
         period=lambda d: F.lit("selection"),
@@ -60,7 +70,7 @@ def sales_by_province(sales: DataFrame, ctx: ReportContext) -> DataFrame:
 
 
 def monthly_sales_and_margin(sales: DataFrame, ctx: ReportContext) -> DataFrame:
-    return measures_by(_with_month(_filtered(sales, ctx)), ["month_number", "month"], ["total_sales", "profit_margin"])
+    return measures_by(_with_month(_filtered(sales, ctx)), ["month_number", "month"], ["total_sales", "profit_margin"], drop_all_null=False)
 
 
 def order_channel_breakdown(sales: DataFrame, ctx: ReportContext) -> DataFrame:
@@ -82,7 +92,7 @@ def order_channel_breakdown(sales: DataFrame, ctx: ReportContext) -> DataFrame:
 
 
 def monthly_price_vs_customer_spend(sales: DataFrame, ctx: ReportContext) -> DataFrame:
-    return measures_by(_with_month(_filtered(sales, ctx)), ["month_number", "month"], ["sales_per_customer", "avg_selling_price"])
+    return measures_by(_with_month(_filtered(sales, ctx)), ["month_number", "month"], ["sales_per_customer", "avg_selling_price"], drop_all_null=False)
 
 
 def monthly_customer_value_vs_count(sales: DataFrame, ctx: ReportContext) -> DataFrame:
@@ -105,7 +115,7 @@ def age_gender_matrix(sales: DataFrame, ctx: ReportContext) -> DataFrame:
 
 
 def segment_sales_by_month(sales: DataFrame, ctx: ReportContext) -> DataFrame:
-    g = measures_by(_with_month(_filtered(sales, ctx)), ["month_number", "month", "customer_segment"], ["total_sales"])
+    g = measures_by(_with_month(_filtered(sales, ctx)), ["month_number", "month", "customer_segment"], ["total_sales"], drop_all_null=False)
     return g.withColumn("month_share", share_of("total_sales", ["month_number"]))
 
 
@@ -117,9 +127,8 @@ def product_catalogue(sales: DataFrame, ctx: ReportContext) -> DataFrame:
     """Sales and orders by (category, product name) with a recomputed total row."""
     g = measures_by(_filtered(sales, ctx), ["category", "product_name"], ["total_sales", "total_orders"], totals=True, drop_all_null=False)
     g = materialized(g)
-    # One row per product, so the number of rows grows with the catalogue: the rank
-    # uses one task only below a checked row count.
-    detail = rank_desc_checked(g.where(~F.col("is_total")), "total_sales", "sales_rank")
+    # One row per product, so the rank is spread over tasks like the catalogue itself.
+    detail = global_rank_desc(g.where(~F.col("is_total")), "total_sales", "sales_rank")
     total = g.where(F.col("is_total")).withColumn("sales_rank", F.lit(None).cast("int"))
     return detail.unionByName(total)
 

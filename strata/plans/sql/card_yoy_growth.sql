@@ -1,4 +1,4 @@
-, cur_days AS (SELECT date FROM calendar WHERE year = 2021),
+, cur_days AS (SELECT CAST(unnest(generate_series(DATE '2021-01-01', DATE '2021-12-31', INTERVAL 1 DAY)) AS DATE) AS date),
 feb_end AS (
     SELECT year(date) AS y FROM cur_days WHERE month(date) = 2 AND day(date) IN (27, 28)
     GROUP BY 1 HAVING count(DISTINCT day(date)) = 2

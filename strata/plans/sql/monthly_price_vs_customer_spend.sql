@@ -9,4 +9,4 @@ m AS (
            CASE WHEN ts IS NULL THEN NULL WHEN tq IS NULL OR tq = 0 THEN 0.0 ELSE CAST(ts AS DOUBLE) / CAST(tq AS DOUBLE) END AS avg_selling_price
     FROM g
 )
-SELECT * FROM m WHERE sales_per_customer IS NOT NULL OR avg_selling_price IS NOT NULL
+SELECT * FROM m

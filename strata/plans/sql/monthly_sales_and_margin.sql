@@ -7,4 +7,4 @@ m AS (
            CASE WHEN gp IS NULL THEN NULL WHEN ts IS NULL OR ts = 0 THEN 0.0 ELSE CAST(gp AS DOUBLE) / CAST(ts AS DOUBLE) END AS profit_margin
     FROM g
 )
-SELECT * FROM m WHERE total_sales IS NOT NULL OR profit_margin IS NOT NULL
+SELECT * FROM m

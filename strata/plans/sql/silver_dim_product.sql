@@ -1 +1 @@
-SELECT *, TIMESTAMP '2025-07-01 00:00:00' AS dwh_loaded_date FROM dim_product
+SELECT * FROM dim_product

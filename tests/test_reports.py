@@ -198,3 +198,31 @@ def test_distributed_rank_on_money_values(spark):
     got = {r["id"]: r["r"] for r in global_rank_desc(df, "v", "r", buckets=16).collect()}
     want = {r["id"]: r["r"] for r in df.withColumn("r", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last()))).collect()}
     assert got == want
+
+
+def test_prior_year_covers_all_of_it_when_the_data_end_early(spark):
+    rows = []
+    sale(rows, 1, "2020-03-01", "10.00")
+    sale(rows, 2, "2020-11-01", "90.00")
+    sale(rows, 3, "2021-06-30", "150.00")
+    sale(rows, 4, "2019-06-30", "1.00")
+    r = reports.card_yoy_growth(frame(spark, rows), SAVED).first()
+    assert tuple(r) == (Decimal("150.00"), Decimal("100.00"), 0.5)
+
+
+def test_months_and_segments_without_quantities_stay(spark):
+    rows = []
+    sale(rows, 1, "2021-01-05", "10.00", segment="New")
+    sale(rows, 2, "2021-01-06", "10.00", qty=None, segment="Loyal")
+    sale(rows, 3, "2021-02-05", "10.00", qty=None, segment="Loyal")
+    df = frame(spark, rows)
+    assert sorted((r["month"], r["total_sales"]) for r in reports.monthly_sales_and_margin(df, SAVED).collect()) == [("Feb", None), ("Jan", Decimal("10.00"))]
+    assert {r["month"] for r in reports.monthly_price_vs_customer_spend(df, SAVED).collect()} == {"Jan", "Feb"}
+    found = {(r["month"], r["customer_segment"]): r["month_share"] for r in reports.segment_sales_by_month(df, SAVED).collect()}
+    assert found == {("Jan", "New"): 1.0, ("Jan", "Loyal"): None, ("Feb", "Loyal"): None}
+
+
+def test_catalogue_without_sales_has_its_total_row(spark):
+    rows = []
+    sale(rows, 1, "2019-01-05", "10.00")
+    assert [tuple(r) for r in reports.product_catalogue(frame(spark, rows), SAVED).collect()] == [(None, None, True, None, None, None)]
