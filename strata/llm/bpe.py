@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 END_OF_TEXT = "<|endoftext|>"
 #: A chunk has 1 KiB on average and this many bytes at least. A worker keeps the ids of so many bytes of chunks.
 CHUNK_BITS, LEAST_CHUNK = 10, 256
-KEPT_BYTES = 48 << 20
+KEPT_BYTES = 12 << 20
 
 _GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
 _FIRST_STOP = re.compile(rb"[!-~](?=[ \n])")

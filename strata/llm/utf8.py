@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text and rows that are worked on at once, whatever the size of Spark's batches.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 4096
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
