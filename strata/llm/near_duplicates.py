@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.common import cut, free_name, join_by_size
@@ -145,44 +145,55 @@ def _similar(threshold: float) -> Callable:
     return run
 
 
-def shared_buckets(texts: DataFrame) -> DataFrame:
-    """(bucket, digest, part, size) of texts (digest, bands) for each band that they share with others."""
-    band = F.posexplode(F.arrays_zip(F.col("bands").alias("v"), F.concat(F.slice("bands", 2, 1 << 20), F.slice("bands", 1, 1)).alias("next"))).alias("band", "at")
-    buckets = texts.select("digest", band).select("digest", F.xxhash64("band", "at.v").alias("bucket"), F.xxhash64("band", "at.v", "at.next").alias("part"))
+def _agreeing(shifts: tuple[int, ...]) -> Column:
+    """Keys of the groups of texts that agree in a band and in that `shift` places on; 0 stands for one band alone."""
+    n = F.size("bands")
+    value = lambda i: F.get("bands", F.pmod(i, n))
+    return F.flatten(F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.array(*(F.xxhash64(i, F.lit(shift), value(i), value(i + shift)) for shift in shifts))))
+
+
+def texts_in_buckets(texts: DataFrame) -> DataFrame:
+    """The texts (digest, id, bands) that agree with others in a band, with the number of these agreements as `reach`."""
+    texts = texts.where(F.size("bands") > 0)
+    buckets = texts.select("digest", F.explode(_agreeing((0,))).alias("bucket"))
     # Aggregates are written before they are joined: adaptive execution can then split a hot bucket.
     sizes = cut(buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    return cut(buckets.join(sizes, "bucket"))
+    reach = cut(join_by_size(buckets, sizes, ["bucket"], "inner").groupBy("digest").agg(F.sum("size").alias("reach")))
+    return cut(join_by_size(texts, reach, ["digest"], "inner"))
 
 
 def links_to_centres(shared: DataFrame) -> DataFrame:
     """Pairs (a, b) of texts to compare first: at most two for each text and band."""
-    known = shared.join(shared.groupBy("digest").agg(F.sum("size").alias("reach")), "digest")
-    links = []
-    for group in ("bucket", "part"):
-        centre = cut(known.groupBy(group).agg(F.max(F.struct("reach", "digest")).getField("digest").alias("centre")))
-        links.append(shared.join(centre, group).where("digest <> centre").select(F.least("digest", "centre").alias("a"), F.greatest("digest", "centre").alias("b")))
-    return links[0].union(links[1]).distinct()
+    groups = shared.select("digest", "reach", F.explode(_agreeing((0, 1))).alias("group"))
+    centres = groups.groupBy("group").agg(F.max(F.struct("reach", "digest")).getField("digest").alias("centre"), F.count("*").alias("size"))
+    linked = join_by_size(groups, cut(centres.where("size > 1").drop("size")), ["group"], "inner").where("digest <> centre")
+    return linked.select(F.least("digest", "centre").alias("a"), F.greatest("digest", "centre").alias("b")).distinct()
+
+
+def _with_root(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """Texts with the `root` of their class; a text without links is its own."""
+    return join_by_size(texts, roots.withColumnRenamed("node", "digest"), ["digest"], "left").withColumn("root", F.coalesce("root", "digest"))
 
 
-def links_between_classes(shared: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+def texts_apart(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """The texts (digest, bands) that have a bucket with texts of several classes (node, root)."""
+    placed = _with_root(shared, roots).select("digest", "root", F.explode(_agreeing((0,))).alias("bucket"))
+    buckets = cut(placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket"))
+    apart = cut(join_by_size(placed, buckets, ["bucket"], "left_semi").select("digest").distinct())
+    return cut(join_by_size(shared.select("digest", "bands"), apart, ["digest"], "left_semi"))
+
+
+def links_between_classes(apart: DataFrame, roots: DataFrame) -> DataFrame:
     """Pairs (a, b) to compare across classes (node, root): at most two for each text and narrower group.
 
     Each group of texts that agree in two bands names one text of its first and one of its last
     class, chosen by a hash, and its texts of other classes are compared with them.
     """
-    known = roots.withColumnRenamed("node", "digest")
-    placed = shared.select("bucket", "digest").join(known, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
-    buckets = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket")
-    apart = cut(placed.join(cut(buckets), "bucket").select("digest", "root").distinct())
-
-    n = F.size("bands")
-    value = lambda i: F.get("bands", F.pmod(i, n))
-    keys = F.flatten(F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.array(*(F.xxhash64(i, F.lit(shift), value(i), value(i + shift)) for shift in SHIFTS))))
-    groups = texts.select("digest", "bands").join(apart, "digest").select("digest", "root", F.explode(keys).alias("group"))
+    groups = _with_root(apart, roots).select("digest", "root", F.explode(_agreeing(SHIFTS)).alias("group"))
     one = F.struct("root", F.xxhash64("group", "digest"), "digest")
     named = cut(groups.groupBy("group").agg(F.min(one).alias("low"), F.max(one).alias("high")).where("low.root <> high.root"))
     other = F.explode(F.array("low", "high")).alias("other")
-    pairs = groups.join(named, "group").select("digest", "root", other).where("root <> other.root")
+    pairs = join_by_size(groups, named, ["group"], "inner").select("digest", "root", other).where("root <> other.root")
     return pairs.select(F.least("digest", "other.digest").alias("a"), F.greatest("digest", "other.digest").alias("b")).distinct()
 
 
@@ -201,14 +212,12 @@ def duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text_colu
     id_type = documents.schema[id_column].dataType.simpleString()
     source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     prints = cut(source.mapInArrow(_fingerprint(words, bands, rows), f"id {id_type}, digest binary, bands array<bigint>"))
-    texts = prints.groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
-    shared = shared_buckets(texts)
+    texts = cut(prints.groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands")))
+    shared = texts_in_buckets(texts)
     links = cut(links_to_centres(shared))
 
-    linked = links.select(F.col("a").alias("digest")).union(links.select("b")).distinct()
-    wanted = cut(texts.select("digest", "id").join(linked, "digest"))
     digest = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
-    chosen = join_by_size(source.withColumn("digest", digest), wanted, ["digest", "id"], "left_semi")
+    chosen = join_by_size(source.withColumn("digest", digest), shared.select("digest", "id"), ["digest", "id"], "left_semi")
     sets = cut(chosen.select("digest", "text").mapInArrow(_bags_as_sets(words), "digest binary, bag binary").dropDuplicates(["digest"]))
 
     def similar(pairs: DataFrame) -> DataFrame:
@@ -219,17 +228,16 @@ def duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text_colu
     found = similar(links)
     roots = connected_components(found)
     # Joined classes make others the first and last of their groups, so this is repeated until no link is new.
+    apart = texts_apart(shared, roots)
     while True:
-        pairs = cut(links_between_classes(shared, texts, roots).join(links, ["a", "b"], "left_anti"))
-        further = similar(pairs)
-        if further.isEmpty():
+        pairs = cut(join_by_size(links_between_classes(apart, roots), links, ["a", "b"], "left_anti"))
+        if pairs.isEmpty() or (further := similar(pairs)).isEmpty():
             break
         links, found = links.union(pairs), found.union(further)
         roots = connected_components(found)
-    roots = roots.select(F.col("node").alias("digest"), "root")
-    members = cut(prints.select("id", "digest").join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest")))
+    members = cut(_with_root(prints.select("id", "digest"), roots))
     first = F.min(F.struct(F.col("id").isNull(), "id", "digest")).alias("first")
-    classes = members.join(cut(members.groupBy("root").agg(first)), "root")
+    classes = join_by_size(members, cut(members.groupBy("root").agg(first)), ["root"], "inner")
     keep = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("digest") == F.col("first.digest"))
     return classes.select(F.col("id").alias(id_column), "digest", F.col("first.id").alias("class_id"), keep.alias("keep"))
 
