@@ -7,7 +7,9 @@ Layout under a root folder (shared storage on a cluster):
                                             silver: dim_customer, dim_product, fact_orders;
                                             gold: sales_analytics, the year-partitioned snapshot)
     <root>/<ns>/_published/                 append-only log: (run_id, tables, published_at)
-    <root>/bronze/appended/<table>/         append-only raw tables and quarantine, one load per file
+    <root>/bronze/appended/<table>/load_id=<run_id>/
+                                            append-only raw tables, quarantine and names of loaded files,
+                                            with a publication log of their own
     <root>/ops/etl_run_log/                 append-only run log
     <root>/ops/dq_history/                  append-only data-quality history
 
@@ -88,18 +90,25 @@ class Warehouse:
         row = [(run_id, list(tables), dt.datetime.now())]
         spark.createDataFrame(row, PUBLISH_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(namespace, "_published"))
 
-    def published_run(self, spark: SparkSession, namespace: str) -> str | None:
-        """The latest run published in a namespace, or None."""
+    def publications(self, spark: SparkSession, namespace: str) -> DataFrame | None:
+        """The publication log of a namespace, or None before its first publication."""
         log_path = self.path(namespace, "_published")
-        if not _exists(spark, log_path):
+        return spark.read.schema(PUBLISH_SCHEMA).parquet(log_path) if _exists(spark, log_path) else None
+
+    def published_run(self, spark: SparkSession, namespace: str, table: str | None = None) -> str | None:
+        """The latest run published in a namespace (with `table`, if given), or None."""
+        log = self.publications(spark, namespace)
+        if log is None:
             return None
-        last = spark.read.schema(PUBLISH_SCHEMA).parquet(log_path).orderBy(F.col("published_at").desc(), F.col("run_id").desc()).limit(1).collect()
+        if table is not None:
+            log = log.where(F.array_contains("tables", table))
+        last = log.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).limit(1).collect()
         return last[0]["run_id"] if last else None
 
     def read_published(self, spark: SparkSession, namespace: str, table: str) -> DataFrame:
-        run_id = self.published_run(spark, namespace)
+        run_id = self.published_run(spark, namespace, table)
         if run_id is None:
-            raise FileNotFoundError(f"nothing published in {namespace}")
+            raise FileNotFoundError(f"{table} is not published in {namespace}")
         return spark.read.parquet(self.run_path(namespace, run_id, table))
 
     def register(self, spark: SparkSession, namespace: str, table: str, location: str) -> None:
