@@ -10,10 +10,9 @@ their weighted Jaccard similarity.
 Texts that agree in all values of a band become candidates, and the overlap of their bags
 decides. A bucket of similar texts isn't listed as pairs: each text is first compared with the
 bucket's most connected text, and with that of the bucket's part which also agrees in the next
-band. This joins nearly all near-duplicates into classes. Texts that share a bucket but are still
-in different classes are then compared across classes, within narrower groups that agree in two
-bands, until that joins no more classes. The number of comparisons of a pass grows with the number
-of texts, however large a group is.
+band. This joins nearly all near-duplicates into classes. For texts that share a bucket but are still
+in different classes, a prefix filter then finds every similar pair across classes: in an order of
+elements from rare to frequent, similar bags have a common element near their beginning.
 """
 
 from __future__ import annotations
@@ -34,8 +33,8 @@ WORDS = 5
 SIMILARITY = 0.8
 #: 24 bands of 5 values: texts of similarity 0.8 agree in none of them once in 14,000 pairs.
 BANDS, ROWS = 24, 5
-#: Distances between the two bands of a narrower group.
-SHIFTS = (1, 2, 3, 4)
+#: Keeps rounding errors from narrowing a filter.
+ROUNDING = 1e-6
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -131,6 +130,17 @@ def _bags_as_sets(words: int) -> Callable:
     return run
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each element of a bag."""
+    for block in blocks(batches, "bag"):
+        found = [np.frombuffer(bag.as_buffer(), np.int64) for bag in block.column("bag")]
+        sizes = np.array([len(x) for x in found])
+        rows = pa.array(np.repeat(np.arange(len(found)), sizes))
+        yield pa.RecordBatch.from_arrays(
+            [block.column("digest").take(rows), block.column("root").take(rows), pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(found))], ["digest", "root", "size", "element"]
+        )
+
+
 def _similar(threshold: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,25 +186,50 @@ def _with_root(texts: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def texts_apart(shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """The texts (digest, bands) that have a bucket with texts of several classes (node, root)."""
+    """The texts (digest, root) that have a bucket with texts of several classes (node, root)."""
     placed = _with_root(shared, roots).select("digest", "root", F.explode(_agreeing((0,))).alias("bucket"))
     buckets = cut(placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket"))
-    apart = cut(join_by_size(placed, buckets, ["bucket"], "left_semi").select("digest").distinct())
-    return cut(join_by_size(shared.select("digest", "bands"), apart, ["digest"], "left_semi"))
+    return cut(join_by_size(placed, buckets, ["bucket"], "left_semi").select("digest", "root").distinct())
 
 
-def links_between_classes(apart: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs (a, b) to compare across classes (node, root): at most two for each text and narrower group.
+def _beginnings(bags: DataFrame, similarity: float) -> DataFrame:
+    """The elements (digest, root, size, element, place) by which a bag can meet similar ones of other classes.
 
-    Each group of texts that agree in two bands names one text of its first and one of its last
-    class, chosen by a hash, and its texts of other classes are compared with them.
+    Elements that a single class has come first in the order, as no pair across classes shares
+    them; the others follow from rare to frequent. Places count from 1. The first element that
+    two similar bags share stands within the first 1 - `similarity` of each, or just behind.
     """
-    groups = _with_root(apart, roots).select("digest", "root", F.explode(_agreeing(SHIFTS)).alias("group"))
-    one = F.struct("root", F.xxhash64("group", "digest"), "digest")
-    named = cut(groups.groupBy("group").agg(F.min(one).alias("low"), F.max(one).alias("high")).where("low.root <> high.root"))
-    other = F.explode(F.array("low", "high")).alias("other")
-    pairs = join_by_size(groups, named, ["group"], "inner").select("digest", "root", other).where("root <> other.root")
-    return pairs.select(F.least("digest", "other.digest").alias("a"), F.greatest("digest", "other.digest").alias("b")).distinct()
+    elements = bags.mapInArrow(_elements, "digest binary, root binary, size bigint, element bigint")
+    spread = elements.groupBy("element").agg(F.count("*").alias("texts"), F.min("root").alias("low"), F.max("root").alias("high"))
+    spread = cut(spread.where("low <> high").select("element", "texts"))
+    common = F.array_sort(F.collect_list(F.struct("texts", "element")))
+    ordered = join_by_size(elements, spread, ["element"], "inner").groupBy("digest", "root", "size").agg(common.alias("common"))
+    own = F.col("size") - F.size("common")
+    length = (F.floor(F.col("size") * (1 - similarity) + ROUNDING) + 1 - own).cast("int")
+    ordered = ordered.withColumn("own", own).withColumn("length", length).where("length > 0")
+    placed = ordered.select("digest", "root", "size", "own", F.posexplode(F.slice("common", F.lit(1), F.col("length"))).alias("at", "one"))
+    return cut(placed.select("digest", "root", "size", F.col("one.element").alias("element"), (F.col("own") + F.col("at") + 1).alias("place")))
+
+
+def links_between_classes(bags: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts to compare across classes: all that are similar, and few others.
+
+    `bags` has the texts' digest, bag and root. The smaller bag of a similar pair has their first
+    common element even closer to its beginning, which spares texts that share just less than
+    enough. Texts of an element's most frequent class aren't paired with each other.
+    """
+    begun = _beginnings(bags, similarity)
+    classes = begun.groupBy("element", "root").agg(F.count("*").alias("texts")).groupBy("element")
+    mains = cut(classes.agg(F.max(F.struct("texts", "root")).getField("root").alias("main"), F.count("*").alias("classes")).where("classes > 1").drop("classes"))
+    met = cut(join_by_size(begun, mains, ["element"], "inner").withColumn("other", F.col("root") != F.col("main")).drop("main"))
+    # Part 0 pairs smaller bags of other classes with all, part 1 those of the main class with other classes.
+    near = F.col("place") <= F.floor(F.col("size") * ((1 - similarity) / (1 + similarity)) + ROUNDING) + 1
+    small = met.where(near).withColumn("part", F.when(F.col("other"), 0).otherwise(1)).alias("s")
+    large = met.withColumn("part", F.explode(F.when(F.col("other"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))).alias("l")
+    shared = 1 + F.least(F.expr("s.size - s.place"), F.expr("l.size - l.place"))
+    enough = shared + ROUNDING >= F.expr("s.size + l.size") * (similarity / (1 + similarity))
+    fits = F.expr("s.element = l.element AND s.part = l.part AND s.root <> l.root AND s.size <= l.size") & enough
+    return small.join(large, fits).select(F.least("s.digest", "l.digest").alias("a"), F.greatest("s.digest", "l.digest").alias("b")).distinct()
 
 
 def duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = WORDS, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -225,17 +260,16 @@ def duplicate_classes(documents: DataFrame, id_column: str = "doc_id", text_colu
             pairs = pairs.join(sets.select(F.col("digest").alias(side), F.col("bag").alias(f"bag_{side}")), side)
         return cut(pairs.select("a", "b", "bag_a", "bag_b").mapInArrow(_similar(similarity), "a binary, b binary"))
 
-    found = similar(links)
-    roots = connected_components(found)
-    # Joined classes make others the first and last of their groups, so this is repeated until no link is new.
+    roots = connected_components(similar(links))
     apart = texts_apart(shared, roots)
-    while True:
-        pairs = cut(join_by_size(links_between_classes(apart, roots), links, ["a", "b"], "left_anti"))
-        if pairs.isEmpty() or (further := similar(pairs)).isEmpty():
-            break
-        links, found = links.union(pairs), found.union(further)
-        roots = connected_components(found)
-    members = cut(_with_root(prints.select("id", "digest"), roots))
+    members = _with_root(prints.select("id", "digest"), roots)
+    if not apart.isEmpty():
+        further = similar(cut(links_between_classes(cut(join_by_size(sets, apart, ["digest"], "inner")), similarity)))
+        for side in "ab":
+            further = join_by_size(further, apart.withColumnRenamed("digest", side), [side], "inner").drop(side).withColumnRenamed("root", f"root_{side}")
+        joined = connected_components(cut(further.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct()))
+        members = join_by_size(members, joined.select(F.col("node").alias("root"), F.col("root").alias("joined")), ["root"], "left").withColumn("root", F.coalesce("joined", "root"))
+    members = cut(members.select("id", "digest", "root"))
     first = F.min(F.struct(F.col("id").isNull(), "id", "digest")).alias("first")
     classes = join_by_size(members, cut(members.groupBy("root").agg(first)), ["root"], "inner")
     keep = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("digest") == F.col("first.digest"))

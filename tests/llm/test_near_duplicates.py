@@ -46,6 +46,21 @@ def test_classes_equal_those_of_all_pairs(spark, documents, prose):
     assert [found[i] for i in range(len(rows))] == root
 
 
+def test_pairs_hidden_in_a_family_of_less_similar_texts(spark, documents, prose):
+    """A template with an own passage each: texts lie just below the limit, but a few share four words more."""
+    template, rows, expected = prose(7, 200), [], {}
+    for i in range(300):
+        own = prose(100 + i, 26)
+        expected[len(rows)] = len(rows)
+        rows.append((len(rows), f"{template} {own}", "web"))
+        if i % 15 == 7:
+            expected[len(rows)] = len(rows) - 1
+            rows.append((len(rows), f"{template} {' '.join(own.split()[:4])} {prose(1000 + i, 22)}", "web"))
+    assert 0.78 < similarity(rows[0][1], rows[1][1]) < 0.8 < similarity(rows[7][1], rows[8][1]) < 0.83
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(documents(rows)).collect()}
+    assert found == expected
+
+
 def test_large_groups_of_copies(spark, documents, prose):
     base = prose(5, 200)
     rows = [(i, base, "web") for i in range(500)] + [(500 + i, f"{base} ending{i}", "web") for i in range(500)] + [(2000, prose(6), "web")]
