@@ -157,7 +157,8 @@ def top_customers(sales: DataFrame, ctx: ReportContext, n: int = 10) -> DataFram
         return g.select("customer_name", "total_sales", "gross_profit", F.lit(None).cast("int").alias("sales_rank")).limit(0)
     cut = best[-1]["gross_profit"] if len(best) == n else None
     kept = g if cut is None else g.where(F.col("gross_profit") >= F.lit(cut))
-    return kept.select("customer_name", "total_sales", "gross_profit", rank_desc("total_sales").alias("sales_rank"))
+    # Any number of names can tie at the cut, so the rank is spread over tasks.
+    return global_rank_desc(kept.select("customer_name", "total_sales", "gross_profit"), "total_sales", "sales_rank")
 
 
 def _whole():

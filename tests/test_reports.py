@@ -76,6 +76,17 @@ def test_top_customers_keeps_ties_at_the_cut(spark):
     assert sorted(r["sales_rank"] for r in got) == list(range(1, 10)) + [10, 10]
 
 
+def test_top_customers_are_not_ranked_in_one_task(spark):
+    from plans import plan_text
+
+    rows = []
+    for i in range(30):
+        sale(rows, i, "2021-03-01", f"{i % 3 + 1}.00", cost=f"{i % 3 + 1}.00", name=f"N{i:02d}", cust_key=f"C{i}")
+    top = reports.top_customers(frame(spark, rows), SAVED)
+    assert sorted(r["sales_rank"] for r in top.collect()) == [1] * 10 + [11] * 10 + [21] * 10
+    assert "rank(" not in plan_text(top)
+
+
 def test_order_in_two_categories_counts_once_in_each(spark):
     rows = []
     sale(rows, 1, "2021-03-01", "5.00", category="TV")
