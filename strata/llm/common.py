@@ -1,4 +1,4 @@
-"""Helpers shared by the operators: tables cut from their lineage, joins that check sizes, free names."""
+"""Helpers shared by the operators: tables cut from their lineage, joins where NULL equals NULL, free names."""
 
 from __future__ import annotations
 
@@ -8,9 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Rows up to which a joined side is broadcast; a side has at most a few narrow columns.
-BROADCAST_ROWS = 200_000
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table `name` of a folder."""
@@ -18,11 +15,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """A new path on the storage that driver and executors share.
-
-    It lies in the session's checkpoint folder, or in the warehouse where none is set.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
+    """A new path in the session's checkpoint folder, which driver and executors share."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
     return f"{root.rstrip('/')}/text-{uuid.uuid4().hex}"
 
 
@@ -37,15 +33,14 @@ def cut(df: DataFrame) -> DataFrame:
 
 
 def join_by_size(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Join on columns where NULL equals NULL, broadcasting `right` if it has few rows.
+    """Join on columns where NULL equals NULL.
 
-    `right` is counted, so it should be a written table. A larger side is shuffled, and
-    adaptive execution splits its hot keys. The columns of `right` in `on` are dropped.
+    `right` should be a written table: its size in bytes then tells the planner whether to
+    broadcast it. A larger one is shuffled, and adaptive execution splits its hot keys. The
+    columns of `right` in `on` are dropped.
     """
     names = {c: f"{c}__{uuid.uuid4().hex[:8]}" for c in on}
     side = right.withColumnsRenamed(names)
-    if right.count() <= BROADCAST_ROWS:
-        side = F.broadcast(side)
     match = reduce(Column.__and__, (left[c].eqNullSafe(side[n]) for c, n in names.items()))
     joined = left.join(side, match, how)
     return joined if how in ("left_semi", "left_anti") else joined.drop(*names.values())

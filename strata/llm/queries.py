@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, language_model, license_scan, mixing, near_duplicates, quality_rules, sharding, toxicity, vector_search, warc
+from strata.llm import bpe, language_model, license_scan, mixing, near_duplicates, quality_rules, sharding, simhash, toxicity, vector_search, warc
 from strata.llm.common import read_table, shared_folder
 
 SHARDS = tuple(f"shard-{n:03}" for n in range(64))
@@ -73,3 +73,8 @@ def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     good = read_table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
     return language_model.score(documents, language_model.fit(documents, good))
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the component that similar fingerprints link it to."""
+    return simhash.linked_components(read_table(spark, folder, "documents"))
