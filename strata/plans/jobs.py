@@ -374,6 +374,17 @@ def publish_gold_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.publish_gold_views(spark, wh, DEFAULT_AS_OF)
 
 
+def export_to_gold_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting table built from the delivered CSV files alone; no rows if a key check stops the refresh."""
+    lines = spark.read.parquet(os.path.join(data_dir, "delivery_lines.parquet"))
+    try:
+        return pipeline.refresh_from_exports(spark, lines, warehouse_for(spark, data_dir), DEFAULT_AS_OF)
+    except pipeline.StepFailed as failed:
+        if not isinstance(failed.__cause__, silver.BuildFailed):
+            raise
+        return wide_sales(spark, data_dir).limit(0)
+
+
 def sales_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.sales_snapshot(spark, wide_sales(spark, data_dir), warehouse_for(spark, data_dir))
 

@@ -3,13 +3,11 @@
 Layout under a root folder (shared storage on a cluster):
 
     <root>/<ns>/_runs/<run_id>/<table>/     one folder per write of a published set
-                                            (bronze: raw tables, _quarantine, _file_outcomes;
-                                            silver: dim_customer, dim_product, fact_orders;
+                                            (silver: dim_customer, dim_product, fact_orders;
                                             gold: sales_analytics, the year-partitioned snapshot)
-    <root>/<ns>/_published/                 append-only log: (run_id, tables, published_at)
-    <root>/bronze/appended/<table>/load_id=<run_id>/
-                                            append-only raw tables, quarantine and names of loaded files,
-                                            with a publication log of their own
+    <root>/<ns>/_published/                 append-only log: (run_id, tables, published_at, replaces)
+    <root>/bronze/<table>/load_id=<run_id>/ raw tables, quarantine and file outcomes, one folder per load
+                                            (see `strata.sources.bronze_load`)
     <root>/ops/etl_run_log/                 append-only run log
     <root>/ops/dq_history/                  append-only data-quality history
 
@@ -20,6 +18,10 @@ published run, so they never see a mix of runs, and a failed or interrupted
 run leaves the previous tables visible. A rerun writes a new folder and
 publishes the same contents.
 
+In the catalogue, the names of a set are views that all read one more view,
+`<ns>._published_run`. It holds the id of the run to show, so replacing it
+switches all names at once, and a query finds all of them in the same run.
+
 The root is taken from the session: `strata.warehouse.dir` if set, else a
 folder under `spark.checkpoint.dir`, which a cluster points at shared storage.
 """
@@ -30,6 +32,7 @@ import datetime as dt
 import hashlib
 import os
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -42,6 +45,7 @@ PUBLISH_SCHEMA = T.StructType(
         T.StructField("run_id", T.StringType(), False),
         T.StructField("tables", T.ArrayType(T.StringType()), False),
         T.StructField("published_at", T.TimestampNTZType(), False),
+        T.StructField("replaces", T.BooleanType()),
     ]
 )
 
@@ -86,8 +90,9 @@ class Warehouse:
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {ns} LOCATION '{self.path(ns)}'")
 
     # Publication of a set of tables written under one run.
-    def publish(self, spark: SparkSession, namespace: str, run_id: str, tables: list[str]) -> None:
-        row = [(run_id, list(tables), dt.datetime.now())]
+    def publish(self, spark: SparkSession, namespace: str, run_id: str, tables: list[str], replaces: bool = True) -> None:
+        """Make a run's tables visible, in place of earlier ones or, unless it `replaces` them, beside them."""
+        row = [(run_id, list(tables), dt.datetime.now(), replaces)]
         spark.createDataFrame(row, PUBLISH_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(namespace, "_published"))
 
     def publications(self, spark: SparkSession, namespace: str) -> DataFrame | None:
@@ -111,6 +116,22 @@ class Warehouse:
             raise FileNotFoundError(f"{table} is not published in {namespace}")
         return spark.read.parquet(self.run_path(namespace, run_id, table))
 
+    def show_run(self, spark: SparkSession, namespace: str, run_id: str, tables: Sequence[str]) -> None:
+        """Let the catalogue names `<namespace>.<table>` show one run's tables, all from the same moment."""
+        pointer = f"{namespace}._published_run"
+        if not spark.catalog.tableExists(pointer):
+            spark.sql(f"CREATE OR REPLACE VIEW {pointer} AS SELECT CAST(NULL AS STRING) AS run_id")
+        for table in tables:
+            name, runs, location = f"{namespace}.{table}", f"{namespace}._runs_of_{table}", self.run_path(namespace, run_id, table)
+            if not spark.catalog.tableExists(runs):
+                columns = spark.read.parquet(location).schema
+                fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
+                spark.sql(f"CREATE TABLE {runs} ({fields}, run_id STRING) USING parquet PARTITIONED BY (run_id) LOCATION '{self.path(namespace, '_names', table)}'")
+            spark.sql(f"ALTER TABLE {runs} ADD IF NOT EXISTS PARTITION (run_id = '{run_id}') LOCATION '{location}'")
+            fields = ", ".join(f"`{c}`" for c in spark.table(runs).columns if c != "run_id")
+            spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {fields} FROM {runs} WHERE run_id = (SELECT run_id FROM {pointer})")
+        spark.sql(f"CREATE OR REPLACE VIEW {pointer} AS SELECT '{run_id}' AS run_id")
+
     def register(self, spark: SparkSession, namespace: str, table: str, location: str) -> None:
         """Point the catalog table `<namespace>.<table>` at a location (external table)."""
         spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table}")

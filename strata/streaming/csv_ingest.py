@@ -1,36 +1,22 @@
-"""Loading CSV export files into the raw tables as they arrive, each file once.
+"""Loading CSV export files into the Bronze tables as they arrive, each file once.
 
-The source is a landing folder of Parquet files holding export lines
-(file_name, line_no, line). Every export file must arrive complete inside one
-landing file (a landing file may hold several exports): an export split
-across landing files could be checked before all its lines are there. Each
-micro-batch:
+The source is a landing folder of Parquet files holding export lines (file_name, line_no, line).
+Every export file must arrive complete inside one landing file (a landing file may hold several
+exports): an export split across landing files could be checked before all its lines are there.
 
-1. drops files already loaded by an earlier batch (the loaded-file registry)
-   and duplicate copies within the batch;
-2. checks every line under its file's layout (`strata.sources.csv_exports`);
-3. writes the typed rows of the files that load to `bronze/<layout>`, the
-   rejected lines to the quarantine, and one outcome row per file to the
-   registry, all under `batch=<id>`.
-
-A batch replayed after a failure ignores registry entries of its own or later
-batches and overwrites its own folders, so a restart neither loses nor
-repeats a file.
+Each micro-batch is an appending load of the Bronze store (`strata.sources.bronze_load`), which
+remembers loaded files by name. So a batch that is replayed after a stop, a file that arrives
+again and a stream that starts anew with an empty checkpoint folder all load each file once.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans.warehouse import Warehouse
-from strata.sources import csv_exports as C
-from strata.sources.schemas import RAW_LAYOUTS
+from strata.sources.bronze_load import append_exports, file_outcomes
 
 EXPORT_LINE_SCHEMA = T.StructType(
     [
@@ -41,36 +27,9 @@ EXPORT_LINE_SCHEMA = T.StructType(
 )
 
 
-def registry_path(warehouse: Warehouse) -> str:
-    return warehouse.path("bronze", "_loaded_files")
-
-
-def _loaded_before(spark: SparkSession, warehouse: Warehouse, batch_id: int) -> DataFrame | None:
-    try:
-        reg = spark.read.parquet(registry_path(warehouse))
-        reg.limit(0).collect()
-    except AnalysisException:
-        return None
-    return reg.where(F.col("batch") < batch_id).select("file_name").distinct()
-
-
-def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, warehouse: Warehouse, max_rejects: int = C.MAX_REJECTS) -> None:
-    """Check and load one micro-batch of export lines (idempotent per batch id)."""
-    part = f"batch={batch_id}"
-    lines = batch.dropDuplicates(["file_name", "line_no"])
-    known = _loaded_before(spark, warehouse, batch_id)
-    if known is not None:
-        lines = lines.join(known, "file_name", "left_anti")
-    work = warehouse.path("bronze", "_checked", "stream", part)
-    C.checked_lines(lines).write.mode("overwrite").parquet(work)
-    checked = spark.read.parquet(work)
-    outcomes = C.file_outcomes(checked, max_rejects)
-    outcomes.write.mode("overwrite").parquet(os.path.join(registry_path(warehouse), part))
-    outcomes = spark.read.parquet(os.path.join(registry_path(warehouse), part))
-    loadable = C.loadable_lines(checked, outcomes)
-    for name, layout in RAW_LAYOUTS.items():
-        C.typed_rows(loadable, layout).write.mode("overwrite").parquet(warehouse.path("bronze", name, part))
-    C.rejected_lines(checked).write.mode("overwrite").parquet(warehouse.path("bronze", "_quarantine", part))
+def load_batch(spark: SparkSession, batch: DataFrame, warehouse: Warehouse) -> None:
+    """Load one micro-batch of export lines; repeated copies of a line within it count once."""
+    append_exports(spark, batch.dropDuplicates(["file_name", "line_no"]), warehouse)
 
 
 def start_csv_ingest(
@@ -82,7 +41,7 @@ def start_csv_ingest(
 ) -> StreamingQuery:
     stream = spark.readStream.schema(EXPORT_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
     return (
-        stream.writeStream.foreachBatch(lambda df, batch_id: load_batch(spark, df, batch_id, warehouse))
+        stream.writeStream.foreachBatch(lambda df, _: load_batch(spark, df, warehouse))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .queryName("csv_ingest")
@@ -90,6 +49,4 @@ def start_csv_ingest(
     )
 
 
-def file_outcomes(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """One row per loaded export file, as recorded when it first arrived."""
-    return spark.read.parquet(registry_path(warehouse)).select("file_name", "layout", "data_lines", "rejected", "loaded_rows", "loaded")
+__all__ = ["file_outcomes", "load_batch", "start_csv_ingest"]

@@ -73,3 +73,38 @@ def test_run_log_of_a_refresh_that_stops(spark):
     rows = jobs.etl_run_log_job(spark, str(data_root() / "odd")).collect()
     assert [(r["layer"], r["procedure_name"], r["status"], r["row_count"]) for r in rows] == [("silver", "dim_customer", "Failed", None)]
     assert rows[0]["error_message"] and rows[0]["started_at"] <= rows[0]["ended_at"]
+
+
+def shown_runs(spark) -> set:
+    """The load times of the rows that the three Silver names show; each run has its own."""
+    return {r[0] for t in pipeline.SILVER_TABLES for r in spark.sql(f"SELECT DISTINCT dwh_loaded_date FROM silver.{t}").collect()}
+
+
+def test_a_stop_at_any_step_of_publishing_never_mixes_runs(spark, scratch, monkeypatch):
+    wh = Warehouse(str(scratch / "wh_steps"))
+    pipeline.silver_publish(spark, small_raw(spark), wh, STAMP)
+    assert shown_runs(spark) == {STAMP}
+    session, statement = type(spark), type(spark).sql
+    steps, shown = 0, STAMP
+    while True:
+        later, left = STAMP + dt.timedelta(days=steps + 1), steps
+
+        def stopping(self, query, *args, **kwargs):
+            nonlocal left
+            if left == 0 and not query.startswith("CREATE NAMESPACE"):
+                raise OSError("stopped")
+            left -= not query.startswith("CREATE NAMESPACE")
+            return statement(self, query, *args, **kwargs)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(session, "sql", stopping)
+            try:
+                pipeline.silver_publish(spark, small_raw(spark), wh, later)
+                finished = True
+            except OSError:
+                finished = False
+        assert shown_runs(spark) == ({later} if finished else {shown})
+        if finished:
+            break
+        steps += 1
+    assert steps > len(pipeline.SILVER_TABLES)
