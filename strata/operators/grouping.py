@@ -60,34 +60,36 @@ def share_of(value: str, partition_by: Sequence[str] = ()) -> Column:
     return M.divide(F.col(value), F.sum(F.col(value)).over(w))
 
 
+def totals_above(df: DataFrame, value: str, totals: dict[str, Column], buckets: int = 64) -> DataFrame:
+    """Per distinct `value`: each of `totals` over its own rows, and over all rows with a larger value (`<name>_above`).
+
+    These are the figures of a window without partitions, but no task holds all rows: rows are
+    first added up per distinct value (a partial aggregate, so a value shared by many rows
+    collapses on the map side), distinct values are cut into buckets at approximate quantiles,
+    added up inside their bucket, and raised by the totals of buckets with larger values. NULL
+    comes after all values. Only the bucket bounds (at most `buckets` values) reach the driver.
+    """
+    v, names = F.col(value), list(totals)
+    sums = df.groupBy(value).agg(*(total.alias(name) for name, total in totals.items()))
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = sorted(set(sums.where(v.isNotNull()).approxQuantile(value, probs, 0.001))) if buckets > 1 else []
+    # A larger value never gets a smaller bucket number; NULL has a bucket of its own.
+    larger = sum(((F.lit(b) <= v).cast("int") for b in bounds), F.lit(1))
+    bucketed = sums.withColumn("_b", F.when(v.isNull(), F.lit(0)).otherwise(larger))
+    before = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bucketed.groupBy("_b").agg(*(F.sum(n).alias(n) for n in names)).select("_b", *(F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"_{n}_off") for n in names))
+    within = Window.partitionBy("_b").orderBy(v.desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    inside = bucketed.select(value, "_b", *names, *(F.coalesce(F.sum(n).over(within), F.lit(0)).alias(f"_{n}_in") for n in names))
+    return inside.join(F.broadcast(offsets), "_b").select(value, *names, *((F.col(f"_{n}_in") + F.col(f"_{n}_off")).alias(f"{n}_above") for n in names))
+
+
 def global_rank_desc(df: DataFrame, value: str, out: str, buckets: int = 64) -> DataFrame:
     """Add `out` = 1 + the number of rows with a strictly larger `value` (NULL ranks last), distributed.
 
-    Same result as `rank()` over a window without partitions, but no task
-    holds all rows: rows are first counted per distinct value (a partial
-    aggregate, so a value shared by many rows collapses on the map side),
-    distinct values are cut into buckets at approximate quantiles, ranked
-    inside their bucket, and shifted by the number of rows in buckets of
-    larger values. Only the bucket bounds (at most `buckets` values) reach the
-    driver.
+    Same result as `rank()` over a window without partitions (see `totals_above`).
     """
-    v = F.col(value)
-    counts = df.groupBy(v.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(counts.where(F.col("_v").isNotNull()).approxQuantile("_v", probs, 0.001))) if buckets > 1 else []
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + (F.lit(b) > F.col("_v")).cast("int")
-    bucket = F.when(F.col("_v").isNull(), F.lit(len(bounds) + 1)).otherwise(bucket)
-    # Flipped so that a larger value never gets a smaller bucket number; NULL gets 0 and ranks last.
-    bucket = F.lit(len(bounds) + 1) - bucket
-    bucketed = counts.withColumn("_b", bucket)
-    totals = bucketed.groupBy("_b").agg(F.sum("_n").alias("_bn"))
-    offsets = totals.select("_b", (F.coalesce(F.sum("_bn").over(Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_off"))
-    within = Window.partitionBy("_b").orderBy(F.col("_v").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = bucketed.select("_v", "_b", (F.coalesce(F.sum("_n").over(within), F.lit(0)) + 1).alias("_in"))
-    ranks = ranked.join(F.broadcast(offsets), "_b").select("_v", (F.col("_in") + F.col("_off")).cast("int").alias(out))
-    return df.join(ranks, v.eqNullSafe(ranks["_v"]), "left").drop("_v")
+    ranks = totals_above(df, value, {"_rows": F.count(F.lit(1))}, buckets).select(F.col(value).alias("_v"), (F.col("_rows_above") + 1).cast("int").alias(out))
+    return df.join(ranks, F.col(value).eqNullSafe(ranks["_v"]), "left").drop("_v")
 
 
 def materialized(df: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import measures as M
@@ -232,3 +232,39 @@ def sales_by_order_status(crm_sales_details: DataFrame) -> DataFrame:
         M.distinct_with_null(F.col("ord_id")).cast("bigint").alias("orders"),
         F.sum(M.line_sales()).cast(M.MONEY_SUM).alias("total_sales"),
     )
+
+
+def dq_history_trend(history: DataFrame) -> DataFrame:
+    """Each kept result of a data-quality check beside the last earlier one and the first one that has a count.
+
+    A check's results are compared day by day, then each day takes over what the days before it
+    ended with. So a check that ran for years isn't put in order by a single task.
+    """
+    day = F.to_date("run_at")
+    counted = history.where(F.col("violations").isNotNull())
+    order = F.struct("run_at", "run_id")
+    first = counted.groupBy("check_name").agg(F.min_by("violations", order).alias("first"))
+    closing = history.groupBy("check_name", day.alias("day")).agg(F.max_by("violations", F.when(F.col("violations").isNotNull(), order)).alias("closing"))
+    days = Window.partitionBy("check_name").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = closing.select("check_name", "day", F.last("closing", ignorenulls=True).over(days).alias("opening"))
+
+    within = Window.partitionBy("check_name", "day").orderBy("run_at", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = history.withColumn("day", day).withColumn("earlier", F.last("violations", ignorenulls=True).over(within))
+    found = earlier.join(opening, ["check_name", "day"]).join(first, "check_name", "left").withColumn("previous_violations", F.coalesce("earlier", "opening"))
+    return found.select(
+        "run_id", "run_at", "check_name", "violations", "previous_violations",
+        (F.col("violations") - F.col("previous_violations")).alias("change"), (F.col("violations") - F.col("first")).alias("change_since_first"),
+    )
+
+
+def silver_run_history(run_log: DataFrame) -> DataFrame:
+    """The runs that published Silver, which takes success in all three of its tables, and which of them is current."""
+    done = run_log.where("layer = 'silver' AND status = 'Success'")
+    rows = {"dim_customer": "customer_rows", "dim_product": "product_rows", "fact_orders": "order_rows"}
+    of = lambda table: F.col("procedure_name") == table
+    per_run = done.where(F.col("procedure_name").isin(*rows)).groupBy("run_id").agg(
+        F.count_distinct("procedure_name").alias("tables"), F.max("ended_at").alias("published_at"), *(F.max(F.when(of(t), F.col("row_count"))).alias(c) for t, c in rows.items())
+    )
+    published = per_run.where(F.col("tables") == len(rows)).drop("tables")
+    latest = published.agg(F.max_by("run_id", F.struct("published_at", "run_id"))).scalar()
+    return published.select("run_id", "published_at", *rows.values(), (F.col("run_id") == latest).alias("is_current"))

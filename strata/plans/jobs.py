@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import approx, gold, quality, silver
+from strata.operators import approx, customers, deliveries, gold, products, profiling, quality, silver
 from strata.operators.calendar import date_dimension, date_hierarchy
 from strata.operators.grouping import measures_by
 from strata.operators.prior_year import prior_year_comparison
@@ -22,11 +22,15 @@ from strata.functions import rules
 from strata.plans import pages, pipeline, reports
 from strata.plans.context import DEFAULT_AS_OF, SAVED_CONTEXT, ReportContext
 from strata.plans.warehouse import now, warehouse_for
-from strata.sources import bronze_load
+from strata.sources import bronze_load, csv_exports
 from strata.sources.raw import read_raw_tables
 from strata.sources.schemas import RAW_TABLE_NAMES
 
 
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+
+
 def wide_sales(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The Gold wide table (one row per fact line with its attributes), built lazily from the raw tables."""
     return gold.sales_analytics(read_raw_tables(spark, data_dir), as_of)
@@ -376,9 +380,8 @@ def publish_gold_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_to_gold_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting table built from the delivered CSV files alone; no rows if a key check stops the refresh."""
-    lines = spark.read.parquet(os.path.join(data_dir, "delivery_lines.parquet"))
     try:
-        return pipeline.refresh_from_exports(spark, lines, warehouse_for(spark, data_dir), DEFAULT_AS_OF)
+        return pipeline.refresh_from_exports(spark, _table(spark, data_dir, "delivery_lines"), warehouse_for(spark, data_dir), DEFAULT_AS_OF)
     except pipeline.StepFailed as failed:
         if not isinstance(failed.__cause__, silver.BuildFailed):
             raise
@@ -453,3 +456,62 @@ def report_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_order_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sales_by_order_status(read_raw_tables(spark, data_dir).crm_sales_details)
+
+
+# Customers.
+def customer_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_history(read_raw_tables(spark, data_dir).crm_cust_info)
+
+
+def customer_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_concentration(wide_sales(spark, data_dir))
+
+
+def customer_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.cohort_retention(wide_sales(spark, data_dir))
+
+
+def orphan_sales_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, data_dir)
+    return customers.orphan_sales_recovery(raw.crm_cust_info, raw.crm_sales_details)
+
+
+# Products.
+def profit_at_historic_cost_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, data_dir)
+    return products.profit_at_historic_cost(raw.crm_prd_info, raw.crm_sales_details)
+
+
+def products_bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.products_bought_together(read_raw_tables(spark, data_dir).crm_sales_details)
+
+
+def sales_price_volume_bridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.price_volume_bridge(read_raw_tables(spark, data_dir).crm_sales_details)
+
+
+def sales_forecast_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, data_dir)
+    return products.sales_forecast_by_category(raw.crm_prd_info, raw.crm_sales_details)
+
+
+# Sources and runs over time.
+def sales_restatements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = csv_exports.ingest_layout(_table(spark, data_dir, "delivery_lines"), "crm_sales_details")
+    return deliveries.sales_restatements(lines, _table(spark, data_dir, "export_files"))
+
+
+def label_conformance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.label_conformance(read_raw_tables(spark, data_dir))
+
+
+def raw_column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.raw_column_profile(read_raw_tables(spark, data_dir))
+
+
+def dq_history_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dq_history_trend(_table(spark, data_dir, "dq_history"))
+
+
+def silver_run_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.silver_run_history(_table(spark, data_dir, "run_log"))
