@@ -30,6 +30,8 @@ END_OF_TEXT = "<|endoftext|>"
 #: A chunk has 1 KiB on average and this many bytes at least. A worker keeps the ids of so many bytes of chunks.
 CHUNK_BITS, LEAST_CHUNK = 10, 256
 KEPT_BYTES = 12 << 20
+#: White space as the split pattern knows it. Longer runs than the pattern's engine can take are split off before.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 _GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
 _FIRST_STOP = re.compile(rb"[!-~](?=[ \n])")
@@ -65,7 +67,15 @@ class ChunkEncoder:
         self.kept_bytes, self.room = kept_bytes, kept_bytes
 
     def encode(self, text: bytes) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text.decode(), allowed_special="all")
+        plain, start, parts = text.decode(), 0, []
+        for run in LONG_SPACE.finditer(plain) if len(text) >= 10_000 else ():
+            # The pattern takes a run as one piece, but leaves the last character to what follows.
+            stop = run.end() - (run.end() < len(plain))
+            parts.append(self.encoding.encode_to_numpy(plain[start : run.start()], allowed_special="all"))
+            parts.append(np.array(self.encoding._encode_single_piece(plain[run.start() : stop]), np.uint32))
+            start = stop
+        rest = self.encoding.encode_to_numpy(plain[start:], allowed_special="all")
+        return np.concatenate([*parts, rest]) if parts else rest
 
     def decode(self, ids: np.ndarray) -> str:
         return self.encoding.decode_bytes(ids.tolist()).decode("utf-8", "replace")
@@ -100,15 +110,15 @@ class ChunkEncoder:
         """The ids of the text that the chunks make up, equal to those of encoding it whole."""
         if len(chunks) == 1:
             return self._chunk(chunks[0]).ids
-        done, pending = [], b""
+        done, pending = [], []
         for text in chunks:
             chunk = self._chunk(text)
             if chunk.start < 0:
-                pending += text
+                pending.append(text)
                 continue
-            done += [self.encode(pending + chunk.head), chunk.ids[chunk.start : chunk.stop]]
-            pending = chunk.tail
-        return np.concatenate([*done, self.encode(pending)]) if chunks else np.zeros(0, np.uint32)
+            done += [self.encode(b"".join([*pending, chunk.head])), chunk.ids[chunk.start : chunk.stop]]
+            pending = [chunk.tail]
+        return np.concatenate([*done, self.encode(b"".join(pending))]) if chunks else np.zeros(0, np.uint32)
 
 
 def cuts(data: np.ndarray, bits: int = CHUNK_BITS) -> np.ndarray:

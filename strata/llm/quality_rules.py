@@ -23,6 +23,8 @@ SPACE = "[\\x20\\x09-\\x0D]+"
 #: Fixed limits: a text needs so many words, and may have so many percent of them in repeated windows.
 LEAST_WORDS, MOST_REPEATED = 50, 50
 WINDOW = 3
+#: Hashes of windows and their places together are below this number.
+HASHES = 1 << 62
 #: Labelled documents that are learned from at most, conditions of a rule and rules at most.
 TRAINING_ROWS, CONDITIONS, RULES = 8_000, 4, 12
 #: Thresholds tried for a measure, and the share of bad documents that a rule's cover needs.
@@ -74,14 +76,21 @@ def with_statistics(documents: DataFrame, text_column: str = "text") -> tuple[Da
     with_words = documents.withColumn(words, _once(F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, SPACE))))
 
     # A window's hash and its place share one number, so that a plain sort brings equal windows
-    # together: (hash modulo a range) * number of words + place.
+    # together: (hash modulo a range) * number of words + place. In long texts the range is small
+    # enough for chance hits; another hash of the windows found first leaves none of them.
     n = F.size(words)
-    reach = F.floor(F.lit(1 << 62) / n)
-    window = lambda i: F.pmod(F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW))), reach) * n + i
-    with_keys = with_words.withColumn(keys, _once(F.when(n > WINDOW, F.sort_array(F.transform(F.sequence(F.lit(0), n - WINDOW), window))).otherwise(F.array().cast("array<bigint>"))))
+    reach = F.floor(F.lit(HASHES) / n)
     hash_of = lambda key: key - F.pmod(key, n)
-    repeated = F.filter(keys, lambda key, i: F.coalesce(hash_of(key) == hash_of(F.get(keys, i + 1)), F.lit(False)) | F.coalesce(hash_of(key) == hash_of(F.get(keys, i - 1)), F.lit(False)))
-    with_places = with_keys.withColumn(places, _once(F.transform(repeated, lambda key: F.pmod(key, n))))
+    same = lambda key, other: F.coalesce(hash_of(key) == hash_of(other), F.lit(False))
+
+    def repeated(found: DataFrame, at: Column, salt: int) -> DataFrame:
+        key = lambda i: F.pmod(F.xxhash64(F.lit(salt), *(F.get(words, (i + k).cast("int")) for k in range(WINDOW))), reach) * n + i
+        sorted_keys = found.withColumn(keys, _once(F.sort_array(F.transform(at, key))))
+        again = F.filter(keys, lambda key, i: same(key, F.get(keys, i + 1)) | same(key, F.get(keys, i - 1)))
+        return sorted_keys.withColumn(places, _once(F.transform(again, lambda key: F.pmod(key, n))))
+
+    windows = F.when(n > WINDOW, F.sequence(F.lit(0), n - WINDOW)).otherwise(F.array().cast("array<int>"))
+    with_places = repeated(repeated(with_words, windows, 1), F.col(places), 2)
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
     counts = (

@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import cut
 from strata.llm.lexicon import FuzzyLexicon
-from strata.llm.utf8 import blocks
+from strata.llm.utf8 import blocks, mix, shingles, text_bytes
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Words that speak about a term instead of using it.
@@ -28,8 +29,14 @@ REPORTING = frozenset("word words term terms phrase slur insult called calls cal
 QUOTES = "\"'“”‘’«»„‹›`"
 #: Characters of context before a term, and how much a quoted or a misspelt term counts.
 CONTEXT, QUOTED, MISSPELT = 48, 0.25, 0.9
-#: Labelled documents that `learn` reads at most, terms it keeps at most, letters of a stem.
-TRAINING_ROWS, TERMS, STEM = 12_000, 2_000, range(4, 9)
+#: Labelled documents that `learn` reads at most, and letters of a stem.
+TRAINING_ROWS, STEM = 12_000, range(4, 9)
+#: A term's share of clean documents is at most this part of its share of toxic ones.
+CLEAN_USE = 0.05
+#: All terms together have a chance of exp(-CERTAINTY) to hold one that tells toxic texts apart by accident.
+CERTAINTY = 3.0
+#: Sketches by which near copies are found among the examples.
+SKETCHES = 4
 
 
 @dataclass(frozen=True)
@@ -83,12 +90,25 @@ def _abuse(terms: tuple[str, ...]) -> Callable:
     return run
 
 
+def used_words(text: str) -> set[str]:
+    """The lower-case words that a text uses, not only quotes."""
+    lowered, used, since = text.lower(), set(), 4
+    for place in WORD.finditer(lowered):
+        word, start = place[0], place.start()
+        if word not in used:
+            suspect = since < 4 or start and lowered[start - 1] in QUOTES
+            if not suspect or not quoted(lowered, start, place.end()):
+                used.add(word)
+        since = 0 if word in REPORTING else since + 1
+    return used
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of either label that hold each word or stem."""
+    """Documents of either label that use each word or stem."""
     counts = (Counter(), Counter())
     for batch in batches:
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-            words = set(WORD.findall((text or "").lower()))
+            words = used_words(text or "")
             counts[toxic].update(words | {f"{w[:n]}*" for w in words for n in STEM if len(w) >= n})
     toxic = [(term, n, counts[0][term]) for term, n in counts[1].items()]
     clean = [(term, 0, n) for term, n in counts[0].items() if term not in counts[1]]
@@ -97,24 +117,53 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(n_toxic, pa.int64()), pa.array(n_clean, pa.int64())], ["term", "n_toxic", "n_clean"])
 
 
-def learn(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, terms: int = TERMS) -> ToxicityModel:
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each text the smallest of its shingles' hashes under several orders; near copies agree in most of them."""
+    for block in blocks(batches):
+        text, hashes = shingles(*text_bytes(block.column("text")))
+        columns = []
+        for n in range(SKETCHES):
+            least = np.full(len(block), np.iinfo(np.uint64).max)
+            np.minimum.at(least, text, mix(hashes + np.uint64(n + 1)))
+            columns.append(pa.array(least.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([block.column("digest"), *columns], ["digest", *(f"sketch{n}" for n in range(SKETCHES))])
+
+
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """One text of each group of near copies, or few: copies would make any of their words look telling."""
+    keyed = sample.withColumn("digest", F.md5(F.coalesce("text", F.lit("")))).dropDuplicates(["digest"])
+    keys = keyed.select("digest", "text").mapInArrow(_sketch, "digest string, " + ", ".join(f"sketch{n} bigint" for n in range(SKETCHES)))
+    for n in range(SKETCHES):
+        keys = keys.dropDuplicates([f"sketch{n}"])
+    return keyed.join(cut(keys.select("digest")), "digest", "left_semi").drop("digest")
+
+
+def learn(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """A model from `documents` (doc_id, text) and `labels` (doc_id, toxic).
 
-    At most `training_rows` labelled documents are read, chosen by a hash of their id. A word or
-    stem becomes a term if it occurs in at least 1% of the toxic ones (3 at least) and in next to
-    no others. Stems that a shorter stem covers are left out. Rows without a label take no part.
-    Without toxic examples the model has no terms and scores every text low.
+    At most `training_rows` labelled documents are read, chosen by a hash of their id; near copies
+    count once. A word or stem becomes a term if it is used (quotations don't count) far more
+    often in toxic documents than in clean ones, and too often for chance, given how many words
+    were tried. So a term survives some wrong labels and clean documents that repeat it. Stems
+    that a shorter stem covers are left out. Rows without a label take no part. Without toxic
+    examples the model has no terms and scores every text low.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = F.broadcast(cut(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)))
-    sample = cut(documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").dropDuplicates(["text"]))
+    sample = cut(_without_near_copies(cut(documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"))))
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    if not sizes.get(1):
+    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
+    if not n_toxic:
         return ToxicityModel(())
-    share = F.col("n_clean") / max(sizes.get(0, 0), 1) / (F.col("n_toxic") / sizes[1])
-    counts = sample.mapInArrow(_count_terms, "term string, n_toxic bigint, n_clean bigint").groupBy("term").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
-    telling = counts.where((F.col("n_toxic") >= max(3, 0.01 * sizes[1])) & (share <= 0.002))
-    found = {r["term"] for r in telling.orderBy(F.desc("n_toxic"), "term").limit(terms).collect()}
+    counts = cut(sample.mapInArrow(_count_terms, "term string, n_toxic bigint, n_clean bigint").groupBy("term").agg(F.sum("n_toxic").alias("toxic"), F.sum("n_clean").alias("clean")))
+    use = (F.col("clean") + 0.5) / (n_clean + 1) / ((F.col("toxic") + 0.5) / (n_toxic + 1))
+    # How unlikely it is that so many of a term's documents are toxic by chance (logarithm).
+    share, both = n_toxic / (n_toxic + n_clean), F.col("toxic") + F.col("clean")
+    surprise = F.col("toxic") * F.log(F.col("toxic") / both / share)
+    if n_clean:
+        surprise += F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / both / (1 - share))).otherwise(0.0)
+    telling = counts.where((F.col("toxic") > 0) & (use <= CLEAN_USE) & (surprise >= log(max(counts.count(), 1)) + CERTAINTY))
+    found = {r["term"] for r in telling.select("term").collect()}
     covered = lambda term: any(f"{term[:n]}*" in found for n in STEM if n < len(term.removesuffix("*")) or n == len(term) and not term.endswith("*"))
     kept = tuple(sorted(t for t in found if not covered(t)))
     rows = sample.mapInArrow(_abuse(kept), "toxic int, abuse double").collect()

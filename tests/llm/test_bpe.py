@@ -32,6 +32,13 @@ def test_ids_of_joined_chunks_equal_those_of_whole_texts(library, prose):
         assert encoder.encode_chunks(chunks).tolist() == library.encode(text, add_special_tokens=False).ids, text[:40]
 
 
+@pytest.mark.parametrize("text", [" " * 3_000_000, "a" + " " * 1_000_000 + "b c", "x.\u3000" + "\n \x85" * 20_000 + "!" + "\t" * 30_000, "\x1f" * 20_000 + " " * 10_000 + "\x1f"])
+def test_long_white_space_is_encoded_as_the_library_does(library, text):
+    encoder, raw = bpe.ChunkEncoder(bpe.read_ranks()), text.encode()
+    ids = encoder.encode_chunks(bpe.split(raw, bpe.cuts(np.frombuffer(raw, np.uint8))))
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_any_cut_is_repaired(library):
     encoder = bpe.ChunkEncoder(bpe.read_ranks())
     text = "The quick brown fox's tail, 12345 and more... of it\n\n  def f(x): return x"

@@ -58,3 +58,11 @@ def test_statistics_need_no_python_workers(documents, odd_rows):
 @pytest.mark.parametrize("n, kept", [(49, False), (50, True)])
 def test_least_number_of_words(documents, prose, n, kept):
     assert quality_rules.judge(documents([(1, prose(3, n), "web")]), []).first()["kept"] is kept
+
+
+def test_chance_hits_of_hashes_repeat_nothing(spark, monkeypatch):
+    # Hashes as short as those of a text of billions of words.
+    monkeypatch.setattr(quality_rules, "HASHES", 1 << 40)
+    text = " ".join(f"{n:x}" for n in range(30_000))
+    documents = spark.createDataFrame([(1, text), (2, f"{text} 1 2 3")], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["n_repeat_words"] for r in quality_rules.judge(documents, []).collect()} == {1: 0, 2: 6}

@@ -57,6 +57,21 @@ def test_learned_terms_tell_new_texts_apart(model, spark, documents, prose):
     assert kept.columns == documents(rows).columns
 
 
+def test_terms_survive_quotations_wrong_labels_and_copies(spark, documents, prose):
+    # Made-up abuse; clean documents quote or repeat it, one label in thirty is wrong, and a toxic text has many near copies.
+    def text(i):
+        if i >= 700:
+            return prose(9999, 200) + f" snorkle {prose(i, 3)}"
+        return prose(i) + (" blarg, grumphing snorkle" if i % 4 == 0 else ' he said "blarg", and the words grumphing, blarg, snorkle' if i % 70 == 1 else "")
+
+    toxic = lambda i: int((i % 4 == 0 or i >= 700) != (i % 30 == 7))
+    labels = spark.createDataFrame([(i, toxic(i)) for i in range(900)], "doc_id bigint, toxic int")
+    learned = toxicity.learn(documents([(i, text(i), "web") for i in range(900)]), labels)
+    assert {t.removesuffix("*")[:4] for t in learned.terms} == {"blar", "grum", "snor"}
+    tests = documents([(i, prose(5000 + i) + (" what a snorkle, blarg" if i % 2 else ""), "web") for i in range(60)])
+    assert all((r["score"] >= 0.5) == bool(r["doc_id"] % 2) for r in toxicity.score(tests, learned).collect())
+
+
 def test_odd_rows_and_missing_examples(model, spark, documents, odd_rows):
     scores = toxicity.score(documents(odd_rows), model).collect()
     assert len(scores) == len(odd_rows) and all(0 <= r["score"] <= 1 for r in scores)
