@@ -47,7 +47,7 @@ def line_profit_strict() -> Column:
 
 def distinct_with_null(c: Column) -> Column:
     """Exact distinct count in which NULL counts as one more value."""
-    return F.count_distinct(c) + F.max(F.when(c.isNull(), F.lit(1)).otherwise(F.lit(0)))
+    return F.count_distinct(c) + F.coalesce(F.max(F.when(c.isNull(), F.lit(1)).otherwise(F.lit(0))), F.lit(0))
 
 
 # Base aggregates: name -> aggregate column over sales rows.
@@ -81,6 +81,8 @@ BASE_MEASURES: tuple[str, ...] = (
     "line_count",
     "category_count",
 )
+#: Measures that are 0, not NULL, where there are no rows.
+COUNTS: tuple[str, ...] = ("total_orders", "unique_customers", "line_count", "category_count")
 DERIVED_MEASURES: tuple[str, ...] = tuple(_DERIVED)
 ALL_MEASURES: tuple[str, ...] = (
     "total_sales",

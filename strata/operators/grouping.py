@@ -34,10 +34,10 @@ def measures_by(
         agg_cols = agg_cols + [(F.grouping_id() > 0).alias("is_total")] if by else agg_cols + [F.lit(True).alias("is_total")]
         out = grouped.agg(*agg_cols)
         if by:
-            # Grouping sets over no rows give no rows, not even the total.
-            n_rows = F.count(F.lit(1)).alias("_rows")
-            nothing = sales.limit(1).agg(*agg_cols[:-1], n_rows).where("_rows = 0").drop("_rows").withColumn("is_total", F.lit(True))
-            out = out.unionByName(nothing, allowMissingColumns=True)
+            # Grouping sets over no rows give no rows, not even the total. A total of nothing is put
+            # beside the groups; where there is a total, the two become one.
+            nothing = sales.sparkSession.range(1).select(F.lit(True).alias("is_total"), *(F.lit(0).cast("bigint").alias(b) for b in bases if b in M.COUNTS))
+            out = out.unionByName(nothing, allowMissingColumns=True).groupBy(*by, "is_total").agg(*(F.max(b).alias(b) for b in bases))
         keys = by + ["is_total"]
     else:
         out = sales.groupBy(*by).agg(*agg_cols)

@@ -45,12 +45,8 @@ def kpi_sanity(topline: DataFrame, min_margin: float = 0.05, max_margin: float =
         ("profit_within_sales", gp.cast("double"), (gp >= 0) & (gp <= ts)),
         ("margin_in_range", margin, margin.between(min_margin, max_margin)),
     ]
-    return _union(
-        [
-            topline.select(F.lit(name).alias("check_name"), value.alias("value"), F.coalesce(passed, F.lit(False)).alias("passed"))
-            for name, value, passed in checks
-        ]
-    )
+    rows = (F.struct(F.lit(name).alias("check_name"), value.alias("value"), F.coalesce(passed, F.lit(False)).alias("passed")) for name, value, passed in checks)
+    return topline.select(F.inline(F.array(*rows)))
 
 
 def dq_duplicate_customer_ids(crm_cust_info: DataFrame) -> DataFrame:
@@ -142,26 +138,27 @@ def dq_width_violations(raw: RawTables) -> DataFrame:
 def dq_layer_reconciliation(raw: RawTables, dim_customer: DataFrame, dim_product: DataFrame, fact: DataFrame, sales: DataFrame) -> DataFrame:
     """Like-for-like counts between layers; `matched` is false where rows were dropped or multiplied."""
 
-    def pair(name: str, source: DataFrame, target: DataFrame) -> DataFrame:
-        # Two one-row counts side by side: a union and a global aggregate, no join.
-        none = F.lit(None).cast("bigint")
-        s = source.agg(F.count(F.lit(1)).cast("bigint").alias("source_rows"), none.alias("target_rows"))
-        t = target.agg(none.alias("source_rows"), F.count(F.lit(1)).cast("bigint").alias("target_rows"))
-        both = s.unionByName(t).agg(F.max("source_rows").alias("source_rows"), F.max("target_rows").alias("target_rows"))
-        return both.select(
-            F.lit(name).alias("check_name"), "source_rows", "target_rows", (F.col("source_rows") == F.col("target_rows")).alias("matched")
-        )
+    def counted(df: DataFrame, **checks: str) -> DataFrame:
+        """The rows of a table, counted once for all the checks that it is the source or the target of."""
+        n = F.count(F.lit(1)).cast("bigint")
+        sides = (F.struct(F.lit(check).alias("check_name"), *(F.when(F.lit(side == end), F.col("n")).alias(f"{end}_rows") for end in ("source", "target"))) for check, side in checks.items())
+        return df.agg(n.alias("n")).select(F.inline(F.array(*sides)))
 
     cust_keys = raw.crm_cust_info.select(rules.match_key("cust_key").alias("k")).where(F.col("k").isNotNull()).distinct()
     prd_keys = raw.crm_prd_info.select(rules.match_key("prd_key").alias("k")).where(F.col("k").isNotNull()).distinct()
-    return _union(
+    counts = _union(
         [
-            pair("customers", cust_keys, dim_customer),
-            pair("products", prd_keys, dim_product),
-            pair("sales_silver", raw.crm_sales_details, fact),
-            pair("sales_gold", fact, sales),
+            counted(cust_keys, customers="source"),
+            counted(dim_customer, customers="target"),
+            counted(prd_keys, products="source"),
+            counted(dim_product, products="target"),
+            counted(raw.crm_sales_details, sales_silver="source"),
+            counted(fact, sales_silver="target", sales_gold="source"),
+            counted(sales, sales_gold="target"),
         ]
     )
+    both = counts.groupBy("check_name").agg(F.max("source_rows").alias("source_rows"), F.max("target_rows").alias("target_rows"))
+    return both.withColumn("matched", F.col("source_rows") == F.col("target_rows"))
 
 
 def data_quality_report(

@@ -18,6 +18,12 @@ def test_no_python_udfs_or_cartesian_products(spark, name):
         assert bad not in plan
 
 
+@pytest.mark.parametrize("name, scans", [("kpi_measures_by_group", 1), ("kpi_sanity", 1), ("dq_layer_reconciliation", 3)])
+def test_order_lines_are_read_once_for_each_table_built_from_them(spark, name, scans):
+    plan = plan_text(getattr(jobs, f"{name}_job")(spark, str(data_root() / "sf0.001")))
+    assert plan.count("/crm_sales_details.parquet]") == scans
+
+
 def test_year_filter_reaches_the_scan(spark):
     plan = plan_text(jobs.sales_by_province_job(spark, str(data_root() / "sf0.001")))
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date,2021-01-01T00:00)" in plan

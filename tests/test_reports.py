@@ -236,4 +236,4 @@ def test_months_and_segments_without_quantities_stay(spark):
 def test_catalogue_without_sales_has_its_total_row(spark):
     rows = []
     sale(rows, 1, "2019-01-05", "10.00")
-    assert [tuple(r) for r in reports.product_catalogue(frame(spark, rows), SAVED).collect()] == [(None, None, True, None, None, None)]
+    assert [tuple(r) for r in reports.product_catalogue(frame(spark, rows), SAVED).collect()] == [(None, None, True, None, 0, None)]
