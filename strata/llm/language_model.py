@@ -1,134 +1,141 @@
 """Language-model scores by cross-entropy difference (Moore and Lewis).
 
-Two models of the same order and smoothing are counted: one on chosen documents, the target, and
-one on all documents, the background. Both predict the next byte of UTF-8 from the two before
-it, so they share a vocabulary of 256 tokens and no text has unknown ones. A document's score is
-the mean difference of the two models' losses over its tokens: below zero, it is more like the
-target than like the background.
+Two models of the same kind are counted, one on chosen documents, the target, and one on all, the
+background. Their tokens are words, or runs of `order` words, and every token of the corpus is in
+the vocabulary that both share. A document's score is the mean difference of the two models'
+losses over its tokens: below zero, it is more like the target than like the background.
+
+Each document is judged by the others: its own tokens are taken out of the counts, or a chosen
+document would look like the target by its own words alone.
+
+Both models are one table that grows with the corpus and stays distributed. Words that make up a
+millionth of all tokens or more, of which there can't be over a million, are sent to the tasks and
+scored where the texts are. Only rarer words are joined with the table, and none of these can be a
+hot key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.common import cut, join_by_size
+from strata.llm.near_duplicates import bags
 from strata.llm.utf8 import blocks, text_bytes
 
-#: Weight of the shorter context's estimate, in observations.
-SMOOTHING = 4.0
+#: The part of all tokens from which on a word counts as frequent.
+FREQUENT = 1e-6
+#: Different tokens that a task counts before it passes them on.
+KEPT_TOKENS = 2_000_000
 
 
-class LossDifference(NamedTuple):
-    """Target loss minus background loss, in bits, of each sequence of three bytes.
+def _tally(tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct tokens in order, with the sums of their counts."""
+    order = np.argsort(tokens, kind="stable")
+    tokens, counts = tokens[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
+    return tokens[first], np.add.reduceat(counts, first)
 
-    `codes` and `values` have the sequences that occur. Those that don't have the difference of
-    their last two bytes plus that of their first two as a context.
-    """
 
-    codes: bytes
-    values: bytes
-    pairs: bytes
-    contexts: bytes
-
-
-def trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each byte with the two before it, as one number; zeros stand before a text's beginning."""
-    heads = offsets[:-1][offsets[:-1] < offsets[1:]]
-    before, code = np.zeros(len(data), np.uint32), data.astype(np.uint32)
-    before[1:] = code[:-1]
-    before[heads] = 0
-    further = np.zeros(len(data), np.uint32)
-    further[1:] = before[:-1]
-    further[heads] = 0
-    return code | before << np.uint32(8) | further << np.uint32(16)
-
-
-def _tally(codes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(codes, kind="stable")
-    codes, weights = codes[order], weights[order]
-    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
-    return codes[first], np.add.reduceat(weights, first)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each sequence occurs in the target's and in all texts of a partition."""
-    codes, counts = np.zeros(0, np.uint32), np.zeros((0, 2), np.int64)
-    for block in blocks(batches):
-        data, offsets = text_bytes(block.column("text"))
-        found = trigrams(data, offsets)
-        target = np.repeat(block.column("target").to_numpy(zero_copy_only=False), np.diff(offsets))
-        parts = [(codes, counts)]
-        for part, column in ((found, 1), (found[target], 0)):
-            part = np.sort(part)
-            first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else np.zeros(0, np.int64)
-            number = np.zeros((len(first), 2), np.int64)
-            number[:, column] = np.diff(np.append(first, len(part)))
-            parts.append((part[first], number))
-        if sum(len(c) for c, _ in parts):
-            codes, counts = _tally(np.concatenate([c for c, _ in parts]), np.concatenate([n for _, n in parts]))
-    if len(codes):
-        yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int32)), pa.array(counts[:, 0]), pa.array(counts[:, 1])], ["code", "n_target", "n_all"])
-
-
-def _parts(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Log probabilities: of the sequences, of a byte after one byte, and the part of a context that the former is weighed by."""
-    context, pair = codes >> 8, codes & 0xFFFF
-    one = np.bincount(codes & 0xFF, counts, 256)
-    two = np.bincount(pair, counts, 1 << 16).reshape(256, 256)
-    p_one = (one + 1) / (one.sum() + 256)
-    p_two = ((two + SMOOTHING * p_one) / (two.sum(1, keepdims=True) + SMOOTHING)).reshape(-1)
-    total = np.bincount(context, counts, 1 << 16) + SMOOTHING
-    return np.log2((counts + SMOOTHING * p_two[pair]) / total[context]), np.log2(p_two), np.log2(SMOOTHING / total)
-
-
-def fit(documents: DataFrame, target: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> LossDifference:
-    """Count both models over whole texts: all `documents`, and those whose id is in `target`.
-
-    The counts of at most 256^3 sequences, in practice a few hundred thousand, reach the driver.
-    """
-    known = cut(target.select(F.col(id_column).alias("id")).where("id IS NOT NULL").distinct().withColumn("target", F.lit(True)))
-    source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    marked = join_by_size(source, known, ["id"], "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
-    counts = marked.mapInArrow(_count, "code int, n_target bigint, n_all bigint").groupBy("code").agg(F.sum("n_target").alias("n_target"), F.sum("n_all").alias("n_all")).toArrow()
-    codes = counts["code"].to_numpy()
-    of_target, of_all = (_parts(codes, counts[c].to_numpy()) for c in ("n_target", "n_all"))
-    values, pairs, contexts = ((b - a).astype(np.float32).tobytes() for a, b in zip(of_target, of_all))
-    return LossDifference(codes.tobytes(), values, pairs, contexts)
+def _count(order: int) -> Callable:
+    """How often each token occurs in the target's and in all texts of a partition."""
 
+    def packed(parts: list) -> pa.RecordBatch:
+        tokens, counts = parts[0]
+        return pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(counts[:, 0]), pa.array(counts[:, 1])], ["token", "n_target", "n_all"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for block in blocks(batches):
+            text, token, n = bags(*text_bytes(block.column("text")), order)
+            if not len(token):
+                continue
+            chosen = block.column("target").to_numpy(zero_copy_only=False)[text]
+            parts.append((token, np.stack([n * chosen, n], axis=1).astype(np.int64)))
+            size += len(token)
+            if size >= KEPT_TOKENS:
+                parts = [_tally(*map(np.concatenate, zip(*parts)))]
+                size = len(parts[0][0])
+                if size >= KEPT_TOKENS // 2:
+                    yield packed(parts)
+                    parts, size = [], 0
+        if parts:
+            yield packed([_tally(*map(np.concatenate, zip(*parts)))])
+
+    return run
 
-@lru_cache(maxsize=1)
-def _table(model: LossDifference) -> np.ndarray:
-    """The difference of every possible sequence, by its number."""
-    table = (np.frombuffer(model.contexts, np.float32)[:, None].reshape(256, 256, 1) + np.frombuffer(model.pairs, np.float32).reshape(1, 256, 256)).reshape(-1)
-    table[np.frombuffer(model.codes, np.int32)] = np.frombuffer(model.values, np.float32)
-    return table
 
+def loss_difference(n_target, n_all, ratio: float, log2: Callable):
+    """Target loss minus background loss of a token, in bits.
+
+    The target model is half its own counts and half the background, so that a token it doesn't
+    have costs one bit more. `ratio` is how many tokens all documents have for one of the target's.
+    """
+    return -log2(0.5 + 0.5 * ratio * n_target / n_all)
+
+
+def _score_frequent(order: int, frequent, ratio: float) -> Callable:
+    """Rows of a text: one with its number of tokens and the sum over frequent ones, and one for each rarer token."""
 
-def _score(model) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(model.value)
+        tokens, n_target, n_all = frequent.value
         for block in blocks(batches):
-            data, offsets = text_bytes(block.column("text"))
-            total = np.concatenate([[0.0], np.cumsum(table[trigrams(data, offsets)], dtype=np.float64)])
-            n = np.diff(offsets)
-            yield pa.RecordBatch.from_arrays([block.column("id"), pa.array(n), pa.array((total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(n, 1))], ["id", "n_tokens", "score"])
+            text, token, n = bags(*text_bytes(block.column("text")), order)
+            chosen = block.column("target").to_numpy(zero_copy_only=False)
+            place = np.minimum(np.searchsorted(tokens, token), max(len(tokens) - 1, 0))
+            known = tokens[place] == token if len(tokens) else np.zeros(len(token), bool)
+            at, own = place[known], n[known]
+            others = n_all[at] - own
+            value = np.where(others > 0, own * loss_difference(n_target[at] - own * chosen[text[known]], np.maximum(others, 1), ratio, np.log2), 0.0)
+            totals = np.bincount(text, n, len(block)).astype(np.int64), np.bincount(text[known], value, len(block)).astype(float)
+            rare = ~known
+            row, id_ = block.column("row"), block.column("id")
+            # Tokens aren't negative: these numbers find nothing in the table, and no key is frequent.
+            nothing = pa.array(-1 - row.to_numpy())
+            yield pa.RecordBatch.from_arrays([row, id_, pa.array(totals[0]), pa.array(totals[1]), nothing, pa.nulls(len(block), pa.int64()), pa.array(chosen)], _COLUMNS)
+            for start in range(0, int(rare.sum()), 1 << 17):
+                some = np.flatnonzero(rare)[start : start + (1 << 17)]
+                which = pa.array(text[some])
+                yield pa.RecordBatch.from_arrays(
+                    [row.take(which), id_.take(which), pa.nulls(len(some), pa.int64()), pa.nulls(len(some), pa.float64()), pa.array(token[some].view(np.int64)), pa.array(n[some].astype(np.int64)), pa.array(chosen[text[some]])], _COLUMNS
+                )
 
     return run
 
 
-def score(documents: DataFrame, model: LossDifference, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, n_tokens, score): bits per token that the target model loses against the background.
+_COLUMNS = ["row", "id", "n_tokens", "known", "token", "n", "target"]
+
+
+def score(documents: DataFrame, target: DataFrame, id_column: str = "doc_id", text_column: str = "text", order: int = 1) -> DataFrame:
+    """(id, n_tokens, score): bits per token that the target model loses against the background, over whole texts.
 
-    A text without tokens, or NULL, scores 0.
+    The target are the `documents` whose id is in `target`. Tokens are runs of `order` words,
+    separated by white space and compared without the case of A-Z. A text without tokens, or NULL,
+    scores 0, as does every text if the target has no tokens. Tokens that no other document has say
+    nothing. Repeated rows stay and are scored one by one.
     """
     kind = documents.schema[id_column].dataType.simpleString()
-    source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    return source.mapInArrow(_score(shared), f"id {kind}, n_tokens bigint, score double").withColumnRenamed("id", id_column)
+    chosen = cut(target.select(F.col(id_column).alias("id")).where("id IS NOT NULL").distinct().withColumn("target", F.lit(True)))
+    source = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    source = join_by_size(source, chosen, ["id"], "left").select("row", "id", "text", F.coalesce("target", F.lit(False)).alias("target"))
+
+    counted = source.select("text", "target").mapInArrow(_count(order), "token bigint, n_target bigint, n_all bigint")
+    model = cut(counted.groupBy("token").agg(F.sum("n_target").alias("n_target"), F.sum("n_all").alias("n_all")))
+    n_target, n_all = model.agg(F.sum("n_target"), F.sum("n_all")).first()
+    ratio = (n_all or 0) / n_target if n_target else 0.0
+    common = model.where(F.col("n_all") >= FREQUENT * (n_all or 0)).toArrow().sort_by("token")
+    frequent = documents.sparkSession.sparkContext.broadcast(tuple(common[c].to_numpy() for c in ("token", "n_target", "n_all")))
+
+    rows = source.mapInArrow(_score_frequent(order, frequent, ratio), f"row bigint, id {kind}, n_tokens bigint, known double, token bigint, n bigint, target boolean")
+    rare = join_by_size(rows, model, ["token"], "left")
+    others = F.col("n_all") - F.col("n")
+    left = F.col("n_target") - F.when(F.col("target"), F.col("n")).otherwise(0)
+    value: Column = F.when(others > 0, F.col("n") * loss_difference(left, others, ratio, F.log2))
+    total = F.coalesce(F.sum(F.coalesce("known", value)), F.lit(0.0))
+    scored = rare.groupBy("row", "id").agg(F.max("n_tokens").alias("n_tokens"), total.alias("total"))
+    mean = F.when(F.lit(ratio > 0) & (F.col("n_tokens") > 0), F.col("total") / F.col("n_tokens")).otherwise(0.0)
+    return scored.select(F.col("id").alias(id_column), "n_tokens", mean.alias("score"))

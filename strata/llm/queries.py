@@ -72,7 +72,7 @@ def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much closer each document is to the good ones than to the whole table."""
     documents = read_table(spark, folder, "documents")
     good = read_table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
-    return language_model.score(documents, language_model.fit(documents, good))
+    return language_model.score(documents, good)
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
