@@ -7,6 +7,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: Size up to which a joined side is broadcast.
+BROADCAST_BYTES = 16 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,15 +36,27 @@ def cut(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _bytes(df: DataFrame) -> int:
+    """How much memory the rows of a table take, roughly: 16 bytes for each value, and what longer ones hold."""
+    size = F.lit(16 * len(df.columns))
+    for field in df.schema:
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, T.ArrayType):
+            size += 16 * F.coalesce(F.size(field.name), F.lit(0))
+    return df.agg(F.sum(size)).first()[0] or 0
+
+
 def join_by_size(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Join on columns where NULL equals NULL.
+    """Join on columns where NULL equals NULL, broadcasting `right` if it is at most BROADCAST_BYTES large.
 
-    `right` should be a written table: its size in bytes then tells the planner whether to
-    broadcast it. A larger one is shuffled, and adaptive execution splits its hot keys. The
-    columns of `right` in `on` are dropped.
+    `right` is measured, so it should be a written table. A larger side is shuffled, and adaptive
+    execution splits its hot keys. The columns of `right` in `on` are dropped.
     """
     names = {c: f"{c}__{uuid.uuid4().hex[:8]}" for c in on}
     side = right.withColumnsRenamed(names)
+    if _bytes(right) <= BROADCAST_BYTES:
+        side = F.broadcast(side)
     match = reduce(Column.__and__, (left[c].eqNullSafe(side[n]) for c, n in names.items()))
     joined = left.join(side, match, how)
     return joined if how in ("left_semi", "left_anti") else joined.drop(*names.values())
