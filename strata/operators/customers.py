@@ -1,8 +1,10 @@
-"""Customers over time and by weight: versions, cohorts, concentration, and owners of orphan order lines."""
+"""Customers over time and by weight: versions, cohorts, concentration, chances of another order, and owners of orphan order lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import measures as M
@@ -103,3 +105,50 @@ def orphan_sales_recovery(crm_cust_info: DataFrame, crm_sales_details: DataFrame
     orphans = per_id.join(current.select("current_id").where("current_id IS NOT NULL").distinct(), F.col("cust_id") == F.col("current_id"), "left_anti")
     named = orphans.join(owners, F.col("cust_id") == F.col("owned_id"), "left").join(current.select("_key", "cust_key"), "_key", "left")
     return named.select("cust_id", "order_lines", "total_sales", F.coalesce("candidates", F.lit(0)).alias("candidates"), F.when(F.col("candidates") == 1, F.col("cust_key")).alias("cust_key"))
+
+
+#: Days in which another order is looked for, days of orders that a score looks back on, and earlier years it learns from.
+REORDER_DAYS, REORDER_HISTORY, REORDER_YEARS = 90, 730, 3
+#: How many customers the share of all weighs as much as.
+REORDER_PRIOR = 20
+
+
+def reorder_scores(sales: DataFrame, tested_on: dt.date, predicted_on: dt.date) -> DataFrame:
+    """How likely each customer is to order within 90 days of a date, for a past date (to test it) and a future one.
+
+    A customer's chance is the share of customers with like habits who ordered in the same 90
+    days of earlier years, so the season counts too. Habits are how many days of the last two years
+    had orders, and how long ago the last order was, both in steps that widen. Shares of few
+    customers are drawn towards the share of all. Only orders before the date count.
+
+    Each customer is one row before anything is compared, and there are at most a few hundred habits.
+    """
+    days = sales.where("cust_key IS NOT NULL AND order_date IS NOT NULL").select("cust_key", "order_date").distinct()
+    looks = [(cutoff, back, _years_before(cutoff, back)) for cutoff in (tested_on, predicted_on) for back in range(REORDER_YEARS + 1)]
+    day = F.col("order_date")
+
+    def look(cutoff: dt.date, back: int, start: dt.date) -> Column:
+        recent = (day < F.lit(start)) & (day >= F.lit(start - dt.timedelta(REORDER_HISTORY)))
+        return F.struct(
+            F.lit(cutoff).alias("cutoff"),
+            F.lit(back).alias("back"),
+            F.count_if(recent).alias("order_days"),
+            F.date_diff(F.lit(start), F.max(F.when(day < F.lit(start), day))).alias("days_since"),
+            F.coalesce(F.bool_or((day >= F.lit(start)) & (day < F.lit(start + dt.timedelta(REORDER_DAYS)))), F.lit(False)).alias("ordered"),
+        )
+
+    seen = days.groupBy("cust_key").agg(F.array(*(look(*l) for l in looks)).alias("looks")).select("cust_key", F.inline("looks")).where("days_since IS NOT NULL")
+    habits = {"often": F.round(4 * F.log2(F.col("order_days") + 1)).cast("int"), "lately": F.floor(F.log2(F.col("days_since") / REORDER_DAYS + 1)).cast("int")}
+    seen = seen.withColumns(habits)
+    counted = seen.where("back > 0").groupBy("cutoff", *habits).agg(F.count(F.lit(1)).alias("n"), F.count_if("ordered").alias("again"))
+    # One customer of each kind is added, so that there is a share even without earlier years.
+    overall = counted.groupBy("cutoff").agg(((F.sum("again") + 1) / (F.sum("n") + 2)).alias("overall"))
+    scored = seen.where("back = 0").join(counted, ["cutoff", *habits], "left").join(overall, "cutoff", "left")
+    share = (F.coalesce("again", F.lit(0)) + REORDER_PRIOR * F.coalesce("overall", F.lit(0.5))) / (F.coalesce("n", F.lit(0)) + REORDER_PRIOR)
+    is_future = F.col("cutoff") == F.lit(predicted_on)
+    return scored.select("cust_key", is_future.alias("is_future"), F.when(~is_future, F.col("ordered")).alias("ordered"), share.alias("reorder_probability"))
+
+
+def _years_before(day: dt.date, years: int) -> dt.date:
+    """The same weekday about `years` years earlier."""
+    return day - dt.timedelta(364 * years)

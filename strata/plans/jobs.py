@@ -13,15 +13,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import approx, customers, deliveries, gold, products, profiling, quality, silver
+from strata.operators import approx, customers, deliveries, gold, lineage, products, profiling, quality, silver
 from strata.operators.calendar import date_dimension, date_hierarchy
 from strata.operators.grouping import measures_by
 from strata.operators.prior_year import prior_year_comparison
 from strata.functions import measures as M
 from strata.functions import rules
-from strata.plans import pages, pipeline, reports
+from strata.plans import by_delivery, pages, pipeline, reports
 from strata.plans.context import DEFAULT_AS_OF, SAVED_CONTEXT, ReportContext
-from strata.plans.warehouse import now, warehouse_for
+from strata.plans.warehouse import Warehouse, now, warehouse_for
 from strata.sources import bronze_load, csv_exports
 from strata.sources.raw import read_raw_tables
 from strata.sources.schemas import RAW_TABLE_NAMES
@@ -471,6 +471,11 @@ def customer_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFra
     return customers.cohort_retention(wide_sales(spark, data_dir))
 
 
+def customer_reorder_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores for the 90 days after the reporting date, and for the 90 days before it as a back-test."""
+    return customers.reorder_scores(wide_sales(spark, data_dir), DEFAULT_AS_OF - dt.timedelta(customers.REORDER_DAYS), DEFAULT_AS_OF)
+
+
 def orphan_sales_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_tables(spark, data_dir)
     return customers.orphan_sales_recovery(raw.crm_cust_info, raw.crm_sales_details)
@@ -501,6 +506,19 @@ def sales_restatements_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.sales_restatements(lines, _table(spark, data_dir, "export_files"))
 
 
+def sales_lineage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines behind each row of the reporting table, traced through a full Bronze load."""
+    wh = warehouse_for(spark, data_dir)
+    bronze_load.bronze_csv_load(spark, _table(spark, data_dir, "delivery_lines"), wh)
+    return lineage.sales_lineage(bronze_load.read_bronze_tables(spark, wh, with_lines=True))
+
+
+def warehouse_by_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse's figures after each delivered file. It has a warehouse of its own, and a new run goes on where the last one stopped."""
+    wh = Warehouse(warehouse_for(spark, data_dir).path("by_delivery"))
+    return by_delivery.refresh_by_delivery(spark, _table(spark, data_dir, "delivery_lines"), _table(spark, data_dir, "export_files"), wh)
+
+
 def label_conformance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.label_conformance(read_raw_tables(spark, data_dir))
 

@@ -19,6 +19,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     # Static broadcast only for sides whose estimated size is under 32 MB.
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.files.maxPartitionBytes": "128m",
+    # Streams keep their state on local disk and in the checkpoint folder, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.showConsoleProgress": "false",
     # Batch jobs need no web UI; event logs give stage and task times instead.

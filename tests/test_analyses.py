@@ -37,6 +37,16 @@ def test_customer_history_joins_spans(spark):
     )
 
 
+def test_reorder_scores_learn_from_the_same_season_of_earlier_years(spark):
+    orders = [("A", "2021-03-01"), ("A", "2021-04-10"), ("B", "2022-06-01"), ("C", "2021-06-01"), ("C", "2021-07-10"), (None, "2021-07-10"), ("D", None), ("E", "2022-07-01")]
+    sales = wide(spark, [(customer, day, 1, None) for customer, day in orders])
+    found = {tuple(r)[:3]: r["reorder_probability"] for r in customers.reorder_scores(sales, dt.date(2022, 4, 2), dt.date(2022, 7, 1)).collect()}
+    # A year before the first date, A ordered again: (1 + 1) / (1 + 2). A year before the second, C did and A didn't: (1 + 1) / (2 + 2).
+    # B's habit then was that of C, whose one case weighs 1 against 20.
+    expected = {("A", False, False): 2 / 3, ("C", False, False): 2 / 3, ("A", True, None): 1 / 2, ("B", True, None): 11 / 21, ("C", True, None): 1 / 2}
+    assert found == pytest.approx(expected)
+
+
 def wide(spark, rows):
     return spark.createDataFrame([(c, D(day) if day else None, q, p and M(p)) for c, day, q, p in rows], "cust_key string, order_date date, qty int, unit_price decimal(10,2)")
 

@@ -6,7 +6,7 @@ from compare import normalized
 from builders import TS, raw, table
 from strata.operators import silver
 from strata.plans.warehouse import Warehouse
-from strata.streaming import aggregates, csv_ingest, customer_merge, fact_append
+from strata.streaming import aggregates, csv_ingest, customer_merge, fact_append, order_dedup
 
 
 def order_lines(spark, n, start=0):
@@ -83,3 +83,14 @@ def test_customer_merge_ends_where_a_full_build_does(spark, scratch):
             merge.apply(spark, batch_id, rows)
         assert normalized(merge.dimension(spark, r).collect()) == normalized(full.collect())
         assert len(merge.applied(spark)) == 3
+
+
+def test_resent_order_lines_are_left_out_across_batches_and_restarts(spark, scratch):
+    root = str(scratch / "dedup")
+    landing, out, ckpt = os.path.join(root, "in"), os.path.join(root, "out"), os.path.join(root, "ckpt")
+    lines = order_lines(spark, 30)
+    variants = table(spark, "crm_sales_details", [dict(ord_id=1, channel="Online"), dict(ord_id=1, channel="Online "), dict(ord_id=1), dict()])
+    for wave in (lines.union(lines.limit(9)), lines.union(variants).union(variants), variants):
+        wave.repartition(2).write.mode("append").parquet(landing)
+        aggregates.run_to_end(order_dedup.start_order_dedup(spark, landing, out, ckpt))
+    assert normalized(order_dedup.read_order_lines(spark, out).collect()) == normalized(lines.union(variants).collect())
