@@ -17,8 +17,12 @@ from strata.sources.schemas import CRM_SALES_DETAILS
 from strata.streaming.aggregates import order_lines_stream
 
 
-def start_order_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> StreamingQuery:
-    """Append each line that is new to the list in `out_dir`."""
+def start_order_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 32) -> StreamingQuery:
+    """Append each line that is new to the list in `out_dir`.
+
+    Every batch opens and commits all partitions of the state, however few lines it brings, so a
+    backlog is taken in batches of many files, which are also read in parallel.
+    """
     return (
         order_lines_stream(spark, source_dir, files_per_batch)
         .dropDuplicates()

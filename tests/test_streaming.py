@@ -94,3 +94,12 @@ def test_resent_order_lines_are_left_out_across_batches_and_restarts(spark, scra
         wave.repartition(2).write.mode("append").parquet(landing)
         aggregates.run_to_end(order_dedup.start_order_dedup(spark, landing, out, ckpt))
     assert normalized(order_dedup.read_order_lines(spark, out).collect()) == normalized(lines.union(variants).collect())
+
+
+def test_a_backlog_of_order_lines_takes_few_batches(spark, scratch):
+    landing, out, ckpt = (str(scratch / "backlog" / part) for part in ("in", "out", "ckpt"))
+    order_lines(spark, 40).repartition(20).write.parquet(landing)
+    query = order_dedup.start_order_dedup(spark, landing, out, ckpt)
+    aggregates.run_to_end(query)
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
+    assert order_dedup.read_order_lines(spark, out).count() == 40
