@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.sources.raw import RawTables
-from strata.sources.schemas import BIGINT, DATETIME, INT, MONEY, RAW_LAYOUTS
+from strata.sources.schemas import DATETIME, RAW_LAYOUTS, Column
 
 #: Columns whose values are labels that reports group by.
 LABELS = {
@@ -43,28 +43,19 @@ def label_conformance(raw: RawTables) -> DataFrame:
 def raw_column_profile(raw: RawTables) -> DataFrame:
     """Rows, gaps, distinct values, the most frequent value's rows and the range of every raw column.
 
-    A table is read once: its values are counted per column and value, which collapses frequent
-    ones on the map side, and the profile is taken from these counts.
+    Each column is read by itself and its values are counted in their own type. So a task holds the
+    counts of one column's values at a time, not those of all columns as text.
     """
-    return reduce(DataFrame.union, (_table_profile(name, df) for name, df in raw.items()))
+    return reduce(DataFrame.union, (_column_profile(name, df, column) for name, df in raw.items() for column in RAW_LAYOUTS[name].columns))
 
 
-def _table_profile(name: str, df: DataFrame) -> DataFrame:
-    layout = RAW_LAYOUTS[name]
-    # Numbers are compared as numbers, everything else as text, in which dates and times keep their order.
-    number = {c.name: F.col(c.name) if c.kind in (BIGINT, INT, MONEY) else F.lit(None) for c in layout.columns}
-    fields = (F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), number[c].cast("decimal(38,2)").alias("number")) for c in layout.names)
-    counts = df.select(F.inline(F.array(*fields))).groupBy("column_name", "value", "number").agg(F.count(F.lit(1)).alias("n"))
-    rank = F.struct("number", "value")
+def _column_profile(table: str, df: DataFrame, column: Column) -> DataFrame:
+    counts = df.groupBy(F.col(column.name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
     filled = F.col("value").isNotNull()
-    profile = counts.groupBy("column_name").agg(
-        F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(~filled, F.col("n"))), F.lit(0)).alias("null_count"), F.count("value").alias("distinct_count"),
-        F.coalesce(F.max(F.when(filled, F.col("n"))), F.lit(0)).alias("top_count"),
-        F.min_by("value", F.when(filled, rank)).alias("min_value"), F.max_by("value", F.when(filled, rank)).alias("max_value"),
-    )
-    every = df.sparkSession.createDataFrame([(c,) for c in layout.names], "column_name string")
-    zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    zero = lambda c: F.coalesce(c, F.lit(0))
     # Fractions of a second are cut off.
-    timed = F.col("column_name").isin(*(c.name for c in layout.columns if c.kind == DATETIME))
-    ends = (F.when(timed, F.left(c, F.lit(19))).otherwise(F.col(c)).alias(c) for c in ("min_value", "max_value"))
-    return every.join(profile, "column_name", "left").select(F.lit(name).alias("table_name"), "column_name", *map(zero, ("row_count", "null_count", "distinct_count", "top_count")), *ends)
+    text = lambda c: F.left(c.cast("string"), F.lit(19)) if column.kind == DATETIME else c.cast("string")
+    return counts.agg(
+        zero(F.sum("n")).alias("row_count"), zero(F.sum(F.when(~filled, F.col("n")))).alias("null_count"), F.count("value").alias("distinct_count"),
+        zero(F.max(F.when(filled, F.col("n")))).alias("top_count"), text(F.min("value")).alias("min_value"), text(F.max("value")).alias("max_value"),
+    ).select(F.lit(table).alias("table_name"), F.lit(column.name).alias("column_name"), "*")

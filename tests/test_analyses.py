@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from builders import D, M, TS, raw, table
+from plans import plan_text
 from strata.operators import customers, deliveries, products, profiling, quality
 
 
@@ -167,6 +168,11 @@ def test_profile_of_every_column(spark):
     assert found["erp_cust_info", "birthdate"] == (0, 0, 0, 0, None, None)
 
 
+def test_profile_counts_the_values_of_one_column_at_a_time(spark):
+    plan = plan_text(profiling.raw_column_profile(raw(spark)))
+    assert "Generate" not in plan and "cast(ord_id" not in plan
+
+
 def test_history_passes_over_missing_counts(spark):
     day = lambda n, hour=0: dt.datetime(2024, 1, n, hour)
     history = [("r1", day(1), "a", None), ("r2", day(2), "a", 5), ("r3", day(2, 5), "a", 3), ("r4", day(3), "a", None), ("r6", day(9), "a", 4), ("r5", day(9), "a", 7), ("r1", day(1), "b", 9)]
