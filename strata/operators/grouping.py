@@ -30,6 +30,8 @@ def measures_by(
     agg_cols = M.base_aggregate_columns(bases)
     by = list(by)
     if totals:
+        if by and {"total_orders", "unique_customers"} <= set(bases):
+            sales, agg_cols = _lines_by_customer(sales, by, bases)
         grouped = sales.groupingSets([by, []], *by) if by else sales.groupBy()
         agg_cols = agg_cols + [(F.grouping_id() > 0).alias("is_total")] if by else agg_cols + [F.lit(True).alias("is_total")]
         out = grouped.agg(*agg_cols)
@@ -48,6 +50,35 @@ def measures_by(
     return out
 
 
+def _lines_by_customer(sales: DataFrame, by: list[str], bases: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """One row per group of `by` and customer, and the aggregates that give `bases` from such rows.
+
+    Two distinct counts with a total would hold up to six entries per line in a task's memory, and
+    a customer with many lines has them all in one task. So the lines are dealt out by order first:
+    an order is then in one task, where its first line in each group and its first line of all are
+    marked, and adding up the marks counts the orders exactly. The number of partitions is stated,
+    as adaptive execution would merge them until each holds millions of lines. Lines without an
+    order id count as one order; they are dealt out by their other values.
+    """
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    no_order = F.col("order_id").isNull()
+    sales = sales.withColumn("_spread", F.when(no_order, F.xxhash64("cust_key", "qty", "unit_price"))).repartition(tasks, "order_id", "_spread")
+    order = Window.partitionBy("order_id", "_spread").orderBy(*by)
+    # The rank is the row number of the group's first line in the order.
+    sales = sales.withColumns({"_line": F.row_number().over(order), "_group_line": F.rank().over(order)})
+    marks = {
+        "_group_orders": F.count_if(~no_order & (F.col("_line") == F.col("_group_line"))),
+        "_all_orders": F.count_if(~no_order & (F.col("_line") == 1)),
+        "_no_order": F.max(no_order.cast("int")),
+    }
+    sums = [b for b in bases if b not in ("total_orders", "unique_customers")]
+    rows = sales.groupBy(*dict.fromkeys([*by, "cust_key"])).agg(*M.base_aggregate_columns(sums), *(c.alias(name) for name, c in marks.items()))
+    orders = F.when(F.grouping_id() > 0, F.sum("_all_orders")).otherwise(F.sum("_group_orders")) + F.max("_no_order")
+    again = {b: F.sum(b).cast(M.MONEY_SUM if b in ("total_sales", "gross_profit") else "bigint") for b in sums}
+    again |= {"total_orders": orders.cast("bigint"), "unique_customers": M.distinct_with_null(F.col("cust_key")).cast("bigint")}
+    return rows, [again[b].alias(b) for b in bases]
+
+
 def rank_desc(value: str, partition_by: Sequence[str] = ()) -> Column:
     """1 plus the number of rows in the partition with a strictly larger value; NULL ranks last."""
     w = Window.partitionBy(*partition_by).orderBy(F.col(value).desc_nulls_last())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from plans import plan_text
 from strata.operators import approx
+from strata.operators.grouping import measures_by
 from strata.plans import jobs
 
 REPORT_JOBS = ["sales_by_province", "kpi_measures_by_group", "top_customers", "yoy_growth_by_month", "card_yoy_growth", "sliced_kpi_cards", "dq_width_violations", "dq_layer_reconciliation", "product_catalogue"]
@@ -24,6 +25,37 @@ def test_order_lines_are_read_once_for_each_table_built_from_them(spark, name, s
     assert plan.count("/crm_sales_details.parquet]") == scans
 
 
+def test_order_lines_are_added_up_before_they_count_towards_a_total(spark):
+    """Copying every line for each distinct count and the total fills a task's memory."""
+    tree = plan_text(jobs.kpi_measures_by_group_job(spark, str(data_root() / "sf0.001"))).split("\n\n")[0]
+    assert "Aggregate" in tree[tree.rindex("Expand") : tree.index("Join")]
+
+
+def test_orders_and_customers_of_several_groups_count_once_in_the_total(spark):
+    lines = [
+        # order, customer, province, tier, quantity
+        (1, "A", "ON", "Low", 1),
+        (1, "A", "ON", "Low", 2),
+        (1, "A", "ON", "High", 1),
+        (1, "B", None, "Low", 1),
+        (2, "A", "ON", "Low", 1),
+        (None, "A", "ON", "Low", 4),
+        (None, None, "ON", "High", 5),
+        (None, None, None, None, None),
+    ]
+    sales = spark.createDataFrame(lines, "order_id long, cust_key string, province string, price_tier string, qty int")
+    sales = sales.select("*", F.lit(2).cast("decimal(10,2)").alias("unit_price"), F.lit(1).cast("decimal(10,2)").alias("cost"), F.lit("c").alias("category"))
+    out = measures_by(sales, ["province", "price_tier"], ["total_orders", "unique_customers", "total_qty", "total_sales", "line_count"], totals=True)
+    rows = {(r["province"], r["price_tier"], r["is_total"]): tuple(r)[3:] for r in out.collect()}
+    assert rows == {
+        ("ON", "Low", False): (3, 1, 8, 16, 4),
+        ("ON", "High", False): (2, 2, 6, 12, 2),
+        (None, "Low", False): (1, 1, 1, 2, 1),
+        (None, None, False): (1, 1, None, None, 1),
+        (None, None, True): (3, 3, 15, 30, 8),
+    }
+
+
 def test_year_filter_reaches_the_scan(spark):
     plan = plan_text(jobs.sales_by_province_job(spark, str(data_root() / "sf0.001")))
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date,2021-01-01T00:00)" in plan
